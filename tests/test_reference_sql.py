@@ -1,0 +1,22 @@
+"""Every query with a plain-SQL statement matches it on the scale tables and on the odd copy."""
+
+import pytest
+
+from callpulse import jobs
+from callpulse.operators import reference_sql, reference_sql_names
+from tests.compare import assert_same_rows, duck_views
+
+ORDERED = {"overload_rate", "tail_latency_exact", "overload_period"}
+
+
+@pytest.fixture(scope="module", params=["sf0.01", "odd"])
+def tables(request, sf001, odd_dir):
+    path = sf001 if request.param == "sf0.01" else odd_dir
+    return path, duck_views(path)
+
+
+@pytest.mark.parametrize("name", reference_sql_names())
+def test_query_matches_reference_sql(spark, tables, name):
+    path, con = tables
+    result = getattr(jobs, name)(spark, path)
+    assert_same_rows(result, con, reference_sql(name), ordered=name in ORDERED)
