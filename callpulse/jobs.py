@@ -258,3 +258,68 @@ def reporter_consistency(spark, tables_dir) -> DataFrame:
 
 def affected_days(spark, tables_dir, cutoff=None) -> DataFrame:
     return quality.affected_days(load(spark, tables_dir, TWO_SIDED_FAMILIES), cutoff)
+
+
+# Streams -------------------------------------------------------------------------------------
+
+def _catch_up(name: str, spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Run stream ``name`` over every report file delivered to ``tables_dir`` and return its table.
+
+    State lives in the shared checkpoint folder, keyed by the source folder, so a
+    second call in the same application resumes from the checkpoint instead of
+    counting the files again.
+    """
+    from callpulse.session import location_tag, shared_path
+    from callpulse.streaming.metrics import catch_up
+    state_dir = shared_path(spark, "streams", f"{name}-{location_tag(tables_dir)}", per_application=True)
+    return catch_up(spark, name, tables_dir, state_dir)
+
+
+def volume_stream(spark, tables_dir) -> DataFrame:
+    return _catch_up("volume_stream", spark, tables_dir)
+
+
+def volume_opendata_stream(spark, tables_dir) -> DataFrame:
+    return _catch_up("volume_opendata_stream", spark, tables_dir)
+
+
+def valid_calls_stream(spark, tables_dir) -> DataFrame:
+    return _catch_up("valid_calls_stream", spark, tables_dir)
+
+
+def overload_stream(spark, tables_dir) -> DataFrame:
+    return _catch_up("overload_stream", spark, tables_dir)
+
+
+def availability_stream(spark, tables_dir) -> DataFrame:
+    return _catch_up("availability_stream", spark, tables_dir)
+
+
+def tail_latency_exact_stream(spark, tables_dir) -> DataFrame:
+    return _catch_up("tail_latency_exact_stream", spark, tables_dir)
+
+
+def tail_latency_approx_stream(spark, tables_dir) -> DataFrame:
+    return _catch_up("tail_latency_approx_stream", spark, tables_dir)
+
+
+def report_rate_stream(spark, tables_dir) -> DataFrame:
+    return _catch_up("report_rate_stream", spark, tables_dir)
+
+
+# Operational runs ----------------------------------------------------------------------------
+
+def metrics_daily_refresh(spark, tables_dir, start=None, end=None) -> DataFrame:
+    """Refresh the eight metric tables for the range in the shared warehouse folder."""
+    from callpulse.plans.refresh import refresh_days
+    from callpulse.session import location_tag, shared_path
+    warehouse = shared_path(spark, "warehouse", location_tag(tables_dir))
+    return refresh_days(spark, ReportTables.from_dir(spark, tables_dir), warehouse, start, end)
+
+
+def ingest_reports(spark, tables_dir) -> DataFrame:
+    """Load the report files delivered to ``tables_dir`` into the shared warehouse folder."""
+    from callpulse.plans.ingest import ingest_reports as ingest
+    from callpulse.session import location_tag, shared_path
+    warehouse = shared_path(spark, "ingested", location_tag(tables_dir))
+    return ingest(spark, tables_dir, warehouse)

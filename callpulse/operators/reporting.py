@@ -158,10 +158,22 @@ def _nonempty(counts: DataFrame) -> DataFrame:
     return counts.where(weight > 0)
 
 
+def report_counters(timeliness: DataFrame) -> DataFrame:
+    """The eight counters per day, party pair and API, before empty groups are dropped.
+
+    Counts only grow as reports arrive, so this is also the state a stream keeps.
+    """
+    return (_contributions(timeliness).groupBy(*PARTY_API_DAY)
+            .agg(*[F.sum(c).alias(c) for c in COUNTERS]))
+
+
+def finish_report_rate(counters: DataFrame) -> DataFrame:
+    """Drop groups with nothing but late reports and add both rates."""
+    return with_report_rates(_nonempty(counters))
+
+
 def report_rate_from_timeliness(timeliness: DataFrame) -> DataFrame:
-    counts = (_contributions(timeliness).groupBy(*PARTY_API_DAY)
-              .agg(*[F.sum(c).alias(c) for c in COUNTERS]))
-    return with_report_rates(_nonempty(counts))
+    return finish_report_rate(report_counters(timeliness))
 
 
 def report_rate(reports: DataFrame, start=None, end=None, utc_offset_hours: int = -3,

@@ -30,20 +30,23 @@ def build_session(master: str | None = None, app_name: str = "callpulse", **conf
     return builder.getOrCreate()
 
 
-def shared_root(spark: SparkSession) -> str:
+def shared_root(spark: SparkSession, per_application: bool = False) -> str:
     """The cluster's shared checkpoint folder (``spark.checkpoint.dir``).
 
     Tables and streaming checkpoints that must outlive an executor go there,
-    never to a machine-local folder.
+    never to a machine-local folder. With ``per_application`` the folder is the
+    application's own subfolder of it, which no other application reuses.
     """
-    root = spark.sparkContext.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
+    base = spark.sparkContext.getConf().get("spark.checkpoint.dir", None)
+    app = spark.sparkContext.getCheckpointDir()
+    root = (app or base) if per_application else (base or app)
     if not root:
         raise RuntimeError("spark.checkpoint.dir is not set: set it to a folder every executor shares")
     return root
 
 
-def shared_path(spark: SparkSession, *parts: str) -> str:
-    return posixpath.join(shared_root(spark), "callpulse", *parts)
+def shared_path(spark: SparkSession, *parts: str, per_application: bool = False) -> str:
+    return posixpath.join(shared_root(spark, per_application), "callpulse", *parts)
 
 
 def location_tag(*values: str) -> str:

@@ -1,0 +1,36 @@
+"""A result table upserted on its key, kept as a log of per-batch changes.
+
+Each micro-batch writes the rows it changed, with their full new values, into
+its own folder ``batch=<id>`` in overwrite mode. A micro-batch replayed after a
+failure rewrites exactly the same folder, so the table never double-counts.
+The current table is the newest row per key. Writes are appends of only the
+changed keys, so a batch costs what it changed, not the size of the table.
+"""
+
+from __future__ import annotations
+
+import posixpath
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+BATCH = "batch"
+
+
+class UpsertLog:
+    def __init__(self, path: str, keys: tuple[str, ...]):
+        self.path = path
+        self.keys = tuple(keys)
+
+    def write_batch(self, changed: DataFrame, batch_id: int) -> None:
+        """``foreachBatch`` sink: store the batch's changed rows under its own id."""
+        (changed.write.mode("overwrite")
+         .parquet(posixpath.join(self.path, f"{BATCH}={batch_id:012d}")))
+
+    def current(self, spark: SparkSession) -> DataFrame:
+        """The newest row of every key (NULL keys are keys like any other)."""
+        log = spark.read.parquet(self.path)
+        values = [c for c in log.columns if c not in self.keys and c != BATCH]
+        latest = (log.groupBy(*self.keys)
+                  .agg(F.max_by(F.struct(*values), F.col(BATCH)).alias("v")))
+        return latest.select(*self.keys, *[F.col("v")[c].alias(c) for c in values])

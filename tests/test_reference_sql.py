@@ -6,7 +6,7 @@ from callpulse import jobs
 from callpulse.operators import reference_sql, reference_sql_names
 from tests.compare import assert_same_rows, duck_views
 
-ORDERED = {"overload_rate", "tail_latency_exact", "overload_period"}
+ORDERED = {"overload_rate", "tail_latency_exact", "overload_period", "busiest_api_latency"}
 
 
 @pytest.fixture(scope="module", params=["sf0.01", "odd"])
