@@ -43,8 +43,10 @@ def ingest_family(spark: SparkSession, landing: str, warehouse: str, family: str
     good = stream
     if fmt in TEXT_FORMATS:
         good = stream.where(F.col(CORRUPT).isNull()).drop(CORRUPT)
-        bad = stream.where(F.col(CORRUPT).isNotNull()).select(
-            F.lit(family).alias("family"), F.col(CORRUPT).alias("raw"))
+        # the raw text plus whatever fields did parse, for the audit of the delivery
+        bad = (stream.where(F.col(CORRUPT).isNotNull())
+               .select(F.lit(family).alias("family"), F.col(CORRUPT).alias("raw"),
+                       *[c for c in stream.columns if c != CORRUPT]))
         queries.append(bad.writeStream.format("parquet").trigger(availableNow=True)
                        .option("checkpointLocation", posixpath.join(warehouse, "_checkpoints", f"rejected_{family}"))
                        .start(posixpath.join(warehouse, f"rejected_{family}")))
