@@ -1,20 +1,24 @@
 """A result table upserted on its key, kept as a log of per-batch changes.
 
 Each micro-batch writes the rows it changed, with their full new values, into
-its own folder ``batch=<id>`` in overwrite mode. A micro-batch replayed after a
-failure rewrites exactly the same folder, so the table never double-counts.
-The current table is the newest row per key. Writes are appends of only the
-changed keys, so a batch costs what it changed, not the size of the table.
+its own folder ``batch=<id>`` (subdivided by day when the rows have one) in
+overwrite mode. A micro-batch replayed after a failure rewrites exactly the
+same folder, so the table never double-counts. The current table is the newest
+row per key. A batch writes only the keys it changed, so it costs what it
+changed, not the size of the table; reading a few days prunes the day folders.
 """
 
 from __future__ import annotations
 
 import posixpath
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.utils import AnalysisException
 
 BATCH = "batch"
+DAY = "ts_to_date"
 
 
 class UpsertLog:
@@ -23,14 +27,36 @@ class UpsertLog:
         self.keys = tuple(keys)
 
     def write_batch(self, changed: DataFrame, batch_id: int) -> None:
-        """``foreachBatch`` sink: store the batch's changed rows under its own id."""
-        (changed.write.mode("overwrite")
-         .parquet(posixpath.join(self.path, f"{BATCH}={batch_id:012d}")))
-
-    def current(self, spark: SparkSession) -> DataFrame:
-        """The newest row of every key (NULL keys are keys like any other)."""
-        log = spark.read.parquet(self.path)
+        """Store a batch's changed rows under its own id, replacing any earlier attempt of it."""
+        writer = changed.write.mode("overwrite")
+        if DAY in changed.columns:
+            writer = writer.partitionBy(DAY)
+        writer.parquet(posixpath.join(self.path, f"{BATCH}={batch_id:012d}"))
+
+    def current(self, spark: SparkSession, days: DataFrame | None = None) -> DataFrame:
+        """The newest row of every key (NULL keys are keys like any other).
+
+        With ``days`` (a frame with a ``ts_to_date`` column) only those days are read.
+        """
+        try:
+            log = spark.read.parquet(self.path)
+        except AnalysisException:
+            raise RuntimeError(f"no batch has been written to {self.path} yet") from None
+        if days is not None:
+            wanted = [r[DAY] for r in days.select(DAY).distinct().collect()]
+            known = [d for d in wanted if d is not None]
+            cond = F.col(DAY).isin(*known) if known else F.lit(False)
+            if len(known) < len(wanted):
+                cond = cond | F.col(DAY).isNull()
+            log = log.where(cond)
         values = [c for c in log.columns if c not in self.keys and c != BATCH]
         latest = (log.groupBy(*self.keys)
                   .agg(F.max_by(F.struct(*values), F.col(BATCH)).alias("v")))
         return latest.select(*self.keys, *[F.col("v")[c].alias(c) for c in values])
+
+
+def null_safe_semi_join(df: DataFrame, keys_df: DataFrame, keys) -> DataFrame:
+    """Rows of ``df`` whose ``keys`` equal a row of ``keys_df``, NULL equal to NULL."""
+    k = keys_df.select(*[F.col(c).alias(f"_k_{c}") for c in keys])
+    cond = reduce(lambda a, b: a & b, [df[c].eqNullSafe(k[f"_k_{c}"]) for c in keys])
+    return df.join(k, cond, "left_semi")
