@@ -113,3 +113,22 @@ def test_metric_invariants_count_violations(spark):
            combined.metric_invariants(vol, valid, over, avail, lat, rates, unpaired).collect()}
     assert got == {"volume_sides_equal": 1, "valid_within_total": 1, "rank_within_group": 1,
                    "missing_equals_unpaired": 1, "ratios_in_unit_interval": 2}
+
+
+def test_incremental_refresh_follows_the_high_water_mark(spark, odd_dir, workdir):
+    from callpulse.plans import incremental
+    state, warehouse = os.path.join(workdir, "state"), os.path.join(workdir, "warehouse")
+    tables = ReportTables.from_dir(spark, odd_dir, ("clients", "payments", "security", "opendata"))
+    mark = dt.datetime(2026, 4, 20)
+    two_sided = ("clients", "payments", "security")
+    early = ReportTables({**tables.frames, **{f: tables[f].where(F.col("arrived_at") <= F.lit(mark))
+                                              for f in two_sided}})
+    first = incremental.refresh_affected(spark, early, warehouse, state).collect()
+    assert first and incremental.read_mark(spark, state) <= mark
+    recorded = incremental.read_mark(spark, state)
+    later = incremental.refresh_affected(spark, tables, warehouse, state).collect()
+    for f in two_sided:
+        newer = tables[f].where(F.col("arrived_at") > F.lit(recorded)).count()
+        assert sum(r["new_reports"] for r in later if r["family"] == f) == newer
+    assert incremental.day_runs([DAY, DAY + dt.timedelta(days=1), DAY + dt.timedelta(days=3)]) == [
+        (DAY, DAY + dt.timedelta(days=1)), (DAY + dt.timedelta(days=3), DAY + dt.timedelta(days=3))]
