@@ -145,8 +145,12 @@ def minute_of(ts: str = "ts") -> Column:
 
 
 def minute_text(minute: Column) -> Column:
-    """A minute as text 'yyyy-MM-dd HH:mm:00', without a time zone."""
-    return F.date_format(minute, "yyyy-MM-dd HH:mm:00")
+    """A zone-less minute as text 'yyyy-MM-dd HH:mm:00'.
+
+    Casting a zone-less timestamp to text involves no session time zone, unlike
+    ``date_format``, which would shift wall-clock times in a daylight-saving gap.
+    """
+    return minute.cast("string")
 
 
 def minute_index(minute: Column) -> Column:
