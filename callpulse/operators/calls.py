@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from callpulse.functions import rules
-from callpulse.functions.populations import VALID_CALLS
+from callpulse.functions.populations import OVERLOAD, VALID_CALLS
 
 PAIR_API = ("serverorgid", "clientorgid", "endpoint", "httpmethod")
 
@@ -39,3 +39,50 @@ def call_matrix(valid: DataFrame) -> DataFrame:
             .agg(F.count(F.lit(1)).alias("apis"),
                  F.sum("total_requisicoes").alias("total_requisicoes"),
                  F.sum("requisicoes_validas").alias("requisicoes_validas")))
+
+
+def call_cube(reports: DataFrame, start=None, end=None) -> DataFrame:
+    """Canonical calls counted per family, day, institution pair, API, status code and settledness.
+
+    One scan of the four families feeds every metric that counts canonical
+    calls: volumes, valid calls, overload and status codes. ``settled`` marks
+    the pairing statuses the overload share keeps. Open data is dated by
+    ``ts_to_date`` as in valid calls. The cube is far smaller than the reports
+    (calls collapse per code and API), so the metrics derived from it are cheap.
+    """
+    calls = VALID_CALLS.select(reports, start, end)
+    settled = rules.status_not_in(OVERLOAD.dropped_statuses)
+    return (calls.groupBy("family", F.col("day").alias("ts_to_date"), *PAIR_API, "statuscode",
+                          F.coalesce(settled, F.lit(False)).alias("settled"))
+            .agg(F.count(F.lit(1)).alias("calls")))
+
+
+def valid_calls_from_cube(cube: DataFrame) -> DataFrame:
+    """``valid_calls`` re-aggregated from the call cube."""
+    return (cube.groupBy("ts_to_date", *PAIR_API)
+            .agg(F.sum("calls").alias("total_requisicoes"),
+                 F.sum(F.when(rules.is_valid_code(), F.col("calls")).otherwise(0)).alias("requisicoes_validas")))
+
+
+def volume_from_cube(cube: DataFrame, families=("clients",)) -> DataFrame:
+    """``volume_by_org`` re-aggregated from the call cube (two-sided families only)."""
+    rows = cube.where(F.col("family").isin(*families))
+
+    def side(org, as_server):
+        n = F.col("calls")
+        return F.struct(F.col(org).alias("orgid"), F.col("endpoint"), F.col("httpmethod"), F.col("ts_to_date"),
+                        (n if as_server else F.lit(0).cast("long")).alias("s"),
+                        (F.lit(0).cast("long") if as_server else n).alias("c"))
+    sides = rows.select(F.inline(F.array(side("serverorgid", True), side("clientorgid", False))))
+    return (sides.groupBy("orgid", "endpoint", "httpmethod", "ts_to_date")
+            .agg(F.sum("s").alias("volume_as_server"), F.sum("c").alias("volume_as_client"))
+            .withColumn("volume_total", F.col("volume_as_server") + F.col("volume_as_client")))
+
+
+def overload_from_cube(cube: DataFrame) -> DataFrame:
+    """``overload_rate`` (unordered) re-aggregated from the call cube."""
+    rows = cube.where(F.col("settled") & rules.is_valid_code())
+    return (rows.groupBy(F.col("serverorgid").alias("orgid"), "ts_to_date")
+            .agg(F.sum(F.when(rules.is_overload_code(), F.col("calls")).otherwise(0)).alias("volume_529"),
+                 F.sum("calls").alias("volume_total"))
+            .withColumn("percentual_529", F.col("volume_529") / F.col("volume_total")))

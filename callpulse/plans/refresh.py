@@ -2,7 +2,9 @@
 
 1. Every metric is computed once from the report tables and written to a
    staging folder of this run (this also cuts the lineage: the checks below
-   read small written tables instead of recomputing the metrics).
+   read small written tables instead of recomputing the metrics). The metrics
+   that count canonical calls (volumes, valid calls, overload) are derived
+   from one staged call cube, so the four families are scanned once for them.
 2. The laws the metrics must obey are checked on the staged outputs; if one
    fails, nothing is published.
 3. Each metric's days are replaced in its published table by dynamic
@@ -31,12 +33,25 @@ class InvariantViolation(RuntimeError):
     """A metric output broke one of its laws; the run was not published."""
 
 
-def compute_metrics(reports: DataFrame, start=None, end=None) -> dict[str, DataFrame]:
+def compute_metrics(reports: DataFrame, start=None, end=None, cube: DataFrame | None = None) -> dict[str, DataFrame]:
+    """The eight metrics for the range; with a call ``cube`` the call counts come from it."""
+    if cube is None:
+        counted = {
+            "volume_by_org": volume.volume_by_org(reports, start, end),
+            "valid_calls": calls.valid_calls(reports, start, end),
+            "overload_rate": overload.overload_rate(reports, start, end, ordered=False),
+        }
+    else:
+        counted = {
+            "volume_by_org": calls.volume_from_cube(cube),
+            "valid_calls": calls.valid_calls_from_cube(cube),
+            "overload_rate": calls.overload_from_cube(cube),
+        }
     return {
-        "volume_by_org": volume.volume_by_org(reports, start, end),
+        "volume_by_org": counted["volume_by_org"],
         "volume_opendata": volume.volume_opendata(reports, start, end),
-        "valid_calls": calls.valid_calls(reports, start, end),
-        "overload_rate": overload.overload_rate(reports, start, end, ordered=False),
+        "valid_calls": counted["valid_calls"],
+        "overload_rate": counted["overload_rate"],
         "availability_daily": availability.availability_daily(reports, start, end),
         "tail_latency_exact": latency.tail_latency_exact(reports, start, end, ordered=False),
         "tail_latency_approx": latency.tail_latency_approx(reports, start, end),
@@ -60,7 +75,9 @@ def refresh_days(spark: SparkSession, tables: ReportTables, warehouse: str, star
     run_id = run_id or uuid.uuid4().hex
     reports = unify.unify_reports(tables)
     staging = posixpath.join(warehouse, "_staging", run_id)
-    for name, df in compute_metrics(reports, start, end).items():
+    replace_days(calls.call_cube(reports, start, end), posixpath.join(staging, "call_cube"))
+    cube = spark.read.parquet(posixpath.join(staging, "call_cube"))
+    for name, df in compute_metrics(reports, start, end, cube).items():
         replace_days(df, posixpath.join(staging, name))
     staged = {name: spark.read.parquet(posixpath.join(staging, name)) for name in METRICS}
 

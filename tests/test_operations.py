@@ -45,8 +45,8 @@ def test_refresh_refuses_outputs_that_break_a_law(spark, odd_dir, workdir, monke
     warehouse = os.path.join(workdir, "warehouse")
     real = refresh.compute_metrics
 
-    def broken(reports, start=None, end=None):
-        out = real(reports, start, end)
+    def broken(reports, start=None, end=None, cube=None):
+        out = real(reports, start, end, cube)
         out["valid_calls"] = out["valid_calls"].withColumn(
             "requisicoes_validas", F.col("total_requisicoes") + 1)
         return out
@@ -132,3 +132,26 @@ def test_incremental_refresh_follows_the_high_water_mark(spark, odd_dir, workdir
         assert sum(r["new_reports"] for r in later if r["family"] == f) == newer
     assert incremental.day_runs([DAY, DAY + dt.timedelta(days=1), DAY + dt.timedelta(days=3)]) == [
         (DAY, DAY + dt.timedelta(days=1)), (DAY + dt.timedelta(days=3), DAY + dt.timedelta(days=3))]
+
+
+@pytest.mark.parametrize("start,end", [(None, None), ("2026-03-10", "2026-03-12")])
+def test_call_cube_gives_the_direct_metrics(spark, odd_dir, start, end):
+    from callpulse.operators import calls, overload, unify, volume
+    reports = unify.unify_reports(ReportTables.from_dir(spark, odd_dir))
+    cube = calls.call_cube(reports, start, end)
+    pairs = [(calls.volume_from_cube(cube), volume.volume_by_org(reports, start, end)),
+             (calls.valid_calls_from_cube(cube), calls.valid_calls(reports, start, end)),
+             (calls.overload_from_cube(cube), overload.overload_rate(reports, start, end, ordered=False))]
+    for derived, direct in pairs:
+        assert derived.columns == direct.columns
+        assert normalised(derived.collect()) == normalised(direct.collect())
+
+
+def test_refresh_publishes_the_direct_metrics(spark, sf0001, workdir):
+    from callpulse import jobs
+    warehouse = os.path.join(workdir, "warehouse")
+    refresh.refresh_days(spark, ReportTables.from_dir(spark, sf0001), warehouse)
+    for name in refresh.METRICS:
+        direct = getattr(jobs, name)(spark, sf0001)
+        got = published(spark, warehouse, name).select(*direct.columns)
+        assert normalised(got.collect()) == normalised(direct.collect()), name
