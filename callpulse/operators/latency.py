@@ -125,8 +125,33 @@ def ranked_latencies(reports: DataFrame, start=None, end=None, chunk_rows: int =
                          "total")
 
 
-def _approx(calls: DataFrame, keys, p: float, accuracy: int) -> DataFrame:
-    return (calls.groupBy(*keys)
+def nearest_rank_latency(histogram: DataFrame, p: float = 0.95, keys=GROUP) -> DataFrame:
+    """Per group: its call count and the latency at the nearest rank ceil(p * n) of the histogram.
+
+    Columns: keys..., requests_count, p95_ms (int).
+    """
+    cum = cumulative(histogram, keys).withColumn("k", rules.nearest_rank(F.col("total"), p))
+    hit = cum.where((F.col("upto") - F.col("calls") < F.col("k")) & (F.col("k") <= F.col("upto")))
+    return hit.select(*keys, F.col("total").alias("requests_count"), F.col("latency").cast("int").alias("p95_ms"))
+
+
+def _approx(calls: DataFrame, p: float, accuracy: int, method: str) -> DataFrame:
+    """The tail latency of counted calls per day and API, by histogram (default) or sketch.
+
+    ``histogram`` counts calls per whole millisecond and reads the latency at
+    rank ceil(p * n): rounding is monotone, so this is the rounded raw latency
+    at that rank, exact, from a hash aggregation that combines map-side.
+    ``sketch`` uses Spark's mergeable quantile sketch with rank error at most
+    n / accuracy and rounds its answer afterwards.
+    """
+    calls = calls.withColumn("ts_to_date", F.col("day"))
+    if method == "histogram":
+        hist = (calls.groupBy(*GROUP, rules.latency_ms().alias("latency"))
+                .agg(F.count(F.lit(1)).alias("calls")))
+        return nearest_rank_latency(hist, p)
+    if method != "sketch":
+        raise ValueError(f"method must be 'histogram' or 'sketch', got {method!r}")
+    return (calls.groupBy(*GROUP)
             .agg(F.count(F.lit(1)).alias("requests_count"),
                  F.percentile_approx("processtimespan", p, accuracy).alias("q"))
             .withColumn("p95_ms", F.round("q").cast("int"))
@@ -134,20 +159,15 @@ def _approx(calls: DataFrame, keys, p: float, accuracy: int) -> DataFrame:
 
 
 def tail_latency_approx(reports: DataFrame, start=None, end=None, p: float = 0.95,
-                        accuracy: int = 10000) -> DataFrame:
-    """Approximate percentile latency in whole milliseconds per day and open-data API.
+                        accuracy: int = 10000, method: str = "histogram") -> DataFrame:
+    """Tail latency in whole milliseconds per day and open-data API, within rank error n / accuracy.
 
-    The quantile sketch is merged map-side, so group size does not matter; its
-    rank error is at most n / accuracy. The raw latency is rounded afterwards.
+    Columns: ts_to_date, serverorgid, endpoint, httpmethod, requests_count, p95_ms.
     """
-    calls = LATENCY_APPROX.select(reports, start, end)
-    keys = (F.col("day").alias("ts_to_date"), "serverorgid", "endpoint", "httpmethod")
-    return _approx(calls, keys, p, accuracy)
+    return _approx(LATENCY_APPROX.select(reports, start, end), p, accuracy, method)
 
 
 def tail_latency_approx_clients(reports: DataFrame, start=None, end=None, p: float = 0.95,
-                                accuracy: int = 10000) -> DataFrame:
-    """Approximate percentile over customer data, choosing calls by the reporter id."""
-    calls = LATENCY_APPROX_CLIENTS.select(reports, start, end)
-    keys = (F.col("day").alias("ts_to_date"), "serverorgid", "endpoint", "httpmethod")
-    return _approx(calls, keys, p, accuracy)
+                                accuracy: int = 10000, method: str = "histogram") -> DataFrame:
+    """The same over customer data, choosing calls by the reporter id."""
+    return _approx(LATENCY_APPROX_CLIENTS.select(reports, start, end), p, accuracy, method)

@@ -1,4 +1,4 @@
--- Open-data latency per day and API at the nearest rank ceil(0.95 n) of the whole-millisecond latencies.
+-- Open-data tail latency per day and API: the rounded latency at the nearest rank ceil(0.95 n).
 WITH counted AS (
   SELECT ts_to_date_gmt AS ts_to_date, organisationid AS serverorgid, endpoint, httpmethod,
          CAST(round(processtimespan) AS BIGINT) AS latency

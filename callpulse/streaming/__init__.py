@@ -7,10 +7,3 @@ the keys a micro-batch changed to an upsert log; reading the log's latest row
 per key and finishing it gives the same result as the batch metric.
 """
 
-import os as _os
-
-
-def reference_sql(name: str) -> str:
-    """The plain-SQL statement of a stream whose result differs from its batch query."""
-    with open(_os.path.join(_os.path.dirname(__file__), f"{name}.sql"), encoding="utf-8") as fh:
-        return fh.read()

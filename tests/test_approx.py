@@ -32,17 +32,21 @@ def _check(result, groups, accuracy=10000):
 
 
 @pytest.mark.parametrize("where", ["sf0.01", "odd"])
-def test_tail_latency_approx_within_bound(spark, sf001, odd_dir, where):
+@pytest.mark.parametrize("method", ["histogram", "sketch"])
+def test_tail_latency_approx_within_bound(spark, sf001, odd_dir, where, method):
+    from callpulse.operators import latency
     path = sf001 if where == "sf0.01" else odd_dir
     sql = RANKS.format(day="ts_to_date_gmt", server="organisationid", table="reports_opendata", rule="")
     groups = {tuple(r[:4]): r[4] for r in duck_views(path).sql(sql).fetchall()}
-    _check(jobs.tail_latency_approx(spark, path), groups)
+    _check(latency.tail_latency_approx(jobs.load(spark, path, ("opendata",)), method=method), groups)
 
 
 @pytest.mark.parametrize("where", ["sf0.01", "odd"])
-def test_tail_latency_approx_clients_within_bound(spark, sf001, odd_dir, where):
+@pytest.mark.parametrize("method", ["histogram", "sketch"])
+def test_tail_latency_approx_clients_within_bound(spark, sf001, odd_dir, where, method):
+    from callpulse.operators import latency
     path = sf001 if where == "sf0.01" else odd_dir
     rule = "(clientorgid = orgid OR (serverorgid = orgid AND status = 'UNPAIRED')) AND"
     sql = RANKS.format(day="ts_to_date_gmt", server="serverorgid", table="reports_clients", rule=rule)
     groups = {tuple(r[:4]): r[4] for r in duck_views(path).sql(sql).fetchall()}
-    _check(jobs.tail_latency_approx_clients(spark, path), groups)
+    _check(latency.tail_latency_approx_clients(jobs.load(spark, path, ("clients",)), method=method), groups)
