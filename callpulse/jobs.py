@@ -167,6 +167,14 @@ def overload_rate_by_api(spark, tables_dir, start=None, end=None) -> DataFrame:
     return overload.overload_rate_by_api(load(spark, tables_dir), start, end)
 
 
+def overload_rate_by_family(spark, tables_dir, start=None, end=None) -> DataFrame:
+    return overload.overload_rate_by_family(load(spark, tables_dir), start, end)
+
+
+def report_rate_by_family(spark, tables_dir, start=None, end=None) -> DataFrame:
+    return reporting.report_rate_by_family(load(spark, tables_dir, REPORTING_FAMILIES), start, end)
+
+
 def overload_period(spark, tables_dir, start=None, end=None) -> DataFrame:
     daily = overload.overload_rate(load(spark, tables_dir), start, end, ordered=False)
     return overload.overload_period(daily)

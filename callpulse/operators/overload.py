@@ -34,6 +34,16 @@ def overload_rate_by_api(reports: DataFrame, start=None, end=None) -> DataFrame:
                                     F.col("day").alias("ts_to_date")))
 
 
+def overload_rate_by_family(reports: DataFrame, start=None, end=None) -> DataFrame:
+    """Daily 529 share per family and server: the per-product view of ``overload_rate``.
+
+    Columns: family, orgid, ts_to_date, volume_529, volume_total, percentual_529.
+    Summed over families the two volumes equal ``overload_rate``'s.
+    """
+    calls = OVERLOAD.select(reports, start, end)
+    return _overload_counts(calls, ("family", F.col("serverorgid").alias("orgid"), F.col("day").alias("ts_to_date")))
+
+
 def overload_by_minute(reports: DataFrame, start=None, end=None) -> DataFrame:
     """529 share per server and minute of call time, over the two-sided families.
 

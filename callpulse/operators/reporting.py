@@ -109,7 +109,7 @@ def reconcile_reports(pairing: DataFrame, missing: DataFrame) -> DataFrame:
     return matched.unionByName(stacked.where(~all_keys))
 
 
-def _contributions(timeliness: DataFrame) -> DataFrame:
+def _contributions(timeliness: DataFrame, extra=()) -> DataFrame:
     """Every report credited to its writer, and each UNPAIRED one also charged to the silent party.
 
     One ``inline`` emits both contributions from a single scan, so all eight
@@ -138,7 +138,7 @@ def _contributions(timeliness: DataFrame) -> DataFrame:
     charge = F.struct(silent_org.alias("orgid"), silent_cp.alias("counterpart_id"),
                       *[zero.alias(c) for c in COUNTERS[:-1]], F.lit(1).alias("missing"))
     parts = F.when(F.coalesce(unpaired, F.lit(False)), F.array(own, charge)).otherwise(F.array(own))
-    return timeliness.select("ts_to_date", "endpoint", "httpmethod", F.inline(parts))
+    return timeliness.select(*extra, "ts_to_date", "endpoint", "httpmethod", F.inline(parts))
 
 
 def with_report_rates(counts: DataFrame) -> DataFrame:
@@ -172,6 +172,19 @@ def finish_report_rate(counters: DataFrame) -> DataFrame:
     return with_report_rates(_nonempty(counters))
 
 
+def report_rate_by_family(reports: DataFrame, start=None, end=None, utc_offset_hours: int = -3,
+                          grace_hours: int = 8, limit_days: int = 7) -> DataFrame:
+    """``report_rate`` for each reporting family (customer data, payments) on its own reports.
+
+    The per-product view: an institution may report one API family promptly and
+    another late. Columns: family, then ``report_rate``'s columns.
+    """
+    t = report_timeliness(reports, start, end, utc_offset_hours, grace_hours, limit_days)
+    counts = (_contributions(t, extra=("family",)).groupBy("family", *PARTY_API_DAY)
+              .agg(*[F.sum(c).alias(c) for c in COUNTERS]))
+    return with_report_rates(_nonempty(counts))
+
+
 def report_rate_from_timeliness(timeliness: DataFrame) -> DataFrame:
     return finish_report_rate(report_counters(timeliness))
 

@@ -18,6 +18,7 @@ BATCH_JOBS = [
     "report_rate_by_api", "report_rate_period", "arrival_compliance", "api_daily_dashboard",
     "institution_daily_summary", "metric_invariants", "null_profile", "duplicate_reports",
     "distinct_reports", "status_distribution", "day_column_check", "reporter_consistency", "affected_days",
+    "overload_rate_by_family", "report_rate_by_family",
 ]
 
 RANGED = ["volume_by_org", "valid_calls", "overload_rate", "availability_daily", "tail_latency_exact",
