@@ -3,7 +3,7 @@
 import pytest
 
 from callpulse import jobs
-from callpulse.operators import reference_sql, reference_sql_names
+from callpulse.operators import query_sql, query_sql_names
 from tests.compare import assert_same_rows, duck_views
 
 ORDERED = {"overload_rate", "tail_latency_exact", "overload_period", "busiest_api_latency"}
@@ -15,8 +15,8 @@ def tables(request, sf001, odd_dir):
     return path, duck_views(path)
 
 
-@pytest.mark.parametrize("name", reference_sql_names())
-def test_query_matches_reference_sql(spark, tables, name):
+@pytest.mark.parametrize("name", query_sql_names())
+def test_query_matches_query_sql(spark, tables, name):
     path, con = tables
     result = getattr(jobs, name)(spark, path)
-    assert_same_rows(result, con, reference_sql(name), ordered=name in ORDERED)
+    assert_same_rows(result, con, query_sql(name), ordered=name in ORDERED)
