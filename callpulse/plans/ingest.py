@@ -5,6 +5,10 @@ declared schema and processed with an available-now trigger: every file not
 yet loaded is loaded once, then the run stops. The checkpoint records which
 files were loaded, so a rerun after a stop neither loses nor repeats a file.
 
+The loaded tables sit at ``reports_<family>.parquet`` under the warehouse,
+partitioned by reporting day, so every job runs over them directly and a day
+range reads only its day folders.
+
 Rows a text format cannot parse (JSON or CSV) are routed to a rejects table
 with their raw text; unreadable files of a columnar format are skipped.
 """
@@ -38,7 +42,7 @@ def _landing_stream(spark: SparkSession, location: str, family: str, fmt: str) -
 def ingest_family(spark: SparkSession, landing: str, warehouse: str, family: str, fmt: str = "parquet"):
     """Start loading one family's delivered files; returns the started streaming queries."""
     stream = _landing_stream(spark, landing, family, fmt)
-    table = posixpath.join(warehouse, f"reports_{family}")
+    table = table_file(warehouse, family)
     queries = []
     good = stream
     if fmt in TEXT_FORMATS:
@@ -82,7 +86,7 @@ def loaded_days(spark: SparkSession, warehouse: str, families=FAMILIES) -> DataF
     """Rows per family and reporting day in the loaded tables."""
     out = None
     for family in families:
-        df = spark.read.schema(schema_for(family)).parquet(posixpath.join(warehouse, f"reports_{family}"))
+        df = spark.read.schema(schema_for(family)).parquet(table_file(warehouse, family))
         part = (df.groupBy("ts_to_date_gmt").agg(F.count(F.lit(1)).alias("rows"))
                 .select(F.lit(family).alias("family"), "ts_to_date_gmt", "rows"))
         out = part if out is None else out.unionByName(part)

@@ -155,3 +155,16 @@ def test_refresh_publishes_the_direct_metrics(spark, sf0001, workdir):
         direct = getattr(jobs, name)(spark, sf0001)
         got = published(spark, warehouse, name).select(*direct.columns)
         assert normalised(got.collect()) == normalised(direct.collect()), name
+
+
+def test_jobs_run_over_ingested_tables_and_prune_days(spark, sf0001, workdir):
+    from callpulse import jobs
+    warehouse = os.path.join(workdir, "warehouse")
+    ingest_reports(spark, sf0001, warehouse)
+    for name in ("valid_calls", "report_rate", "availability_daily"):
+        got = getattr(jobs, name)(spark, warehouse, start="2026-03-10", end="2026-03-12")
+        expected = getattr(jobs, name)(spark, sf0001, start="2026-03-10", end="2026-03-12")
+        assert normalised(got.collect()) == normalised(expected.collect()), name
+    plan = jobs.availability_daily(spark, warehouse, "2026-03-10", "2026-03-12")._jdf.queryExecution() \
+        .executedPlan().toString()
+    assert "PartitionFilters: [isnotnull(ts_to_date_gmt" in plan
