@@ -63,7 +63,7 @@ class Population:
         if self.excluded_codes is not None:
             cond = cond & rules.code_not_in(self.excluded_codes)
         if self.positive_latency:
-            cond = cond & (F.col("processtimespan") > 0)
+            cond = cond & rules.is_positive_latency()
         return cond
 
     def select(self, reports: DataFrame, start=None, end=None) -> DataFrame:

@@ -102,6 +102,16 @@ def day_in_range(day: Column | str, start=None, end=None) -> Column:
     return d.isNotNull()
 
 
+def is_positive_latency(col: str = "processtimespan") -> Column:
+    """A measured, positive latency: NULL fails, and so do NaN and infinity.
+
+    A non-finite value has no whole number of milliseconds; counting it would
+    make the rank meaningless (and casting it would fail), so it is no measurement.
+    """
+    v = F.col(col)
+    return (v > 0) & (v < F.lit(float("inf")))
+
+
 def latency_ms(col: str = "processtimespan") -> Column:
     """Latency in whole milliseconds, rounded half up (0.4 -> 0, 2.5 -> 3)."""
     return F.round(F.col(col)).cast("long")

@@ -95,7 +95,7 @@ def test_case_c_latency_rounds_half_up(spark, value, expected):
     assert p["p95"] == expected
 
 
-@pytest.mark.parametrize("value", [0.0, -1.0, None])
+@pytest.mark.parametrize("value", [0.0, -1.0, None, float("nan"), float("inf")])
 def test_case_c_non_positive_latency_gives_no_row(spark, value):
     assert latency.tail_latency_exact(unified(spark, clients=[report(processtimespan=value)])).count() == 0
 
@@ -187,3 +187,12 @@ def test_reconcile_keeps_null_keys_apart(spark):
     rows_with_null = [r for r in out.collect() if r["orgid"] is None or r["counterpart_id"] is None]
     assert len(rows_with_null) == out.count()
     assert sum(r["unpaired_counterpart_count"] for r in out.collect()) == 2
+
+
+@pytest.mark.parametrize("value", [float("nan"), float("inf")])
+def test_non_finite_latency_is_not_a_measurement(spark, value):
+    rows = [report(processtimespan=10.0), report(processtimespan=value)]
+    [p] = as_dicts(latency.tail_latency_exact(unified(spark, clients=rows)))
+    assert (p["qtd"], p["p95"]) == (1, 10)
+    [a] = as_dicts(latency.tail_latency_approx(unified(spark, opendata=rows)))
+    assert (a["requests_count"], a["p95_ms"]) == (1, 10)
