@@ -7,28 +7,29 @@ from pyspark.sql import functions as F
 
 from callpulse.functions import rules
 from callpulse.functions.populations import OVERLOAD, VALID_CALLS
+from callpulse.schemas import FAMILIES
 
 PAIR_API = ("serverorgid", "clientorgid", "endpoint", "httpmethod")
 
 
-def valid_calls(reports: DataFrame, start=None, end=None) -> DataFrame:
+def valid_calls(reports: DataFrame, start=None, end=None, families=FAMILIES) -> DataFrame:
     """Total and valid calls per day, serving and calling institution and API, all families.
 
     Open data is dated by ``ts_to_date`` and has a NULL client. ``requisicoes_validas``
     counts 2xx, 5xx, 408 and 422 answers; a NULL or empty code is a call but not valid.
     """
-    calls = VALID_CALLS.select(reports, start, end)
+    calls = VALID_CALLS.with_families(families).select(reports, start, end)
     return (calls.groupBy(F.col("day").alias("ts_to_date"), *PAIR_API)
             .agg(F.count(F.lit(1)).alias("total_requisicoes"),
                  F.count_if(rules.is_valid_code()).alias("requisicoes_validas")))
 
 
-def status_code_counts(reports: DataFrame, start=None, end=None) -> DataFrame:
+def status_code_counts(reports: DataFrame, start=None, end=None, families=FAMILIES) -> DataFrame:
     """Calls per family, day, institution pair, API and HTTP status code.
 
     ``ts_to_date_gmt`` holds the day used (``ts_to_date`` for open data).
     """
-    calls = VALID_CALLS.select(reports, start, end)
+    calls = VALID_CALLS.with_families(families).select(reports, start, end)
     return (calls.groupBy("family", F.col("day").alias("ts_to_date_gmt"), *PAIR_API, "statuscode")
             .agg(F.count(F.lit(1)).alias("status_count")))
 

@@ -57,7 +57,8 @@ def _exact_from_histogram(histogram: DataFrame, p: float, keys=GROUP) -> DataFra
 
 
 def tail_latency_exact(reports: DataFrame, start=None, end=None, p: float = 0.95,
-                       serverorgid=None, endpoint=None, httpmethod=None, ordered: bool = True) -> DataFrame:
+                       serverorgid=None, endpoint=None, httpmethod=None, ordered: bool = True,
+                       families=("clients",)) -> DataFrame:
     """Exact percentile latency per day and API at rank k = round(p * n), halves up.
 
     Counts calls that are one per call by role, settled (not inconsistent, status
@@ -66,8 +67,8 @@ def tail_latency_exact(reports: DataFrame, start=None, end=None, p: float = 0.95
     groups without changing any group's values. Columns: ts_to_date,
     serverorgid, endpoint, httpmethod, qtd, posicao_p95_nearest_rank, p95.
     """
-    hist = latency_histogram(reports, start, end, serverorgid=serverorgid, endpoint=endpoint,
-                             httpmethod=httpmethod)
+    hist = latency_histogram(reports, start, end, families=families, serverorgid=serverorgid,
+                             endpoint=endpoint, httpmethod=httpmethod)
     out = _exact_from_histogram(hist, p)
     return _ordered(out, GROUP) if ordered else out
 
@@ -159,12 +160,13 @@ def _approx(calls: DataFrame, p: float, accuracy: int, method: str) -> DataFrame
 
 
 def tail_latency_approx(reports: DataFrame, start=None, end=None, p: float = 0.95,
-                        accuracy: int = 10000, method: str = "histogram") -> DataFrame:
+                        accuracy: int = 10000, method: str = "histogram",
+                        families=("opendata",)) -> DataFrame:
     """Tail latency in whole milliseconds per day and open-data API, within rank error n / accuracy.
 
     Columns: ts_to_date, serverorgid, endpoint, httpmethod, requests_count, p95_ms.
     """
-    return _approx(LATENCY_APPROX.select(reports, start, end), p, accuracy, method)
+    return _approx(LATENCY_APPROX.with_families(families).select(reports, start, end), p, accuracy, method)
 
 
 def tail_latency_approx_clients(reports: DataFrame, start=None, end=None, p: float = 0.95,

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from callpulse.functions import rules
 from callpulse.functions.populations import OVERLOAD, TWO_SIDED
+from callpulse.schemas import FAMILIES
 
 
 def _overload_counts(calls: DataFrame, keys) -> DataFrame:
@@ -16,20 +17,21 @@ def _overload_counts(calls: DataFrame, keys) -> DataFrame:
             .withColumn("percentual_529", F.col("volume_529") / F.col("volume_total")))
 
 
-def overload_rate(reports: DataFrame, start=None, end=None, ordered: bool = True) -> DataFrame:
+def overload_rate(reports: DataFrame, start=None, end=None, ordered: bool = True,
+                  families=FAMILIES) -> DataFrame:
     """Daily share of valid calls each server answered with 529, all families together.
 
     ``percentual_529`` is a fraction in [0, 1]. Rows are ordered by orgid and day,
     NULLs last, unless ``ordered`` is False (for callers that aggregate further).
     """
-    calls = OVERLOAD.select(reports, start, end)
+    calls = OVERLOAD.with_families(families).select(reports, start, end)
     out = _overload_counts(calls, (F.col("serverorgid").alias("orgid"), F.col("day").alias("ts_to_date")))
     return out.orderBy(F.asc_nulls_last("orgid"), F.asc_nulls_last("ts_to_date")) if ordered else out
 
 
-def overload_rate_by_api(reports: DataFrame, start=None, end=None) -> DataFrame:
+def overload_rate_by_api(reports: DataFrame, start=None, end=None, families=FAMILIES) -> DataFrame:
     """Daily 529 share per server and API, locating which endpoint is overloaded."""
-    calls = OVERLOAD.select(reports, start, end)
+    calls = OVERLOAD.with_families(families).select(reports, start, end)
     return _overload_counts(calls, (F.col("serverorgid").alias("orgid"), "endpoint", "httpmethod",
                                     F.col("day").alias("ts_to_date")))
 

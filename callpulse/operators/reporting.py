@@ -30,14 +30,15 @@ def _days(d: int) -> Column:
 
 
 def report_timeliness(reports: DataFrame, start=None, end=None, utc_offset_hours: int = -3,
-                      grace_hours: int = 8, limit_days: int = 7) -> DataFrame:
+                      grace_hours: int = 8, limit_days: int = 7,
+                      families=("clients", "payments")) -> DataFrame:
     """Reports of customer data and payments on local time, flagged against both deadlines.
 
     ``eight_hour`` is 1 when the local arrival is at or before the reporting day's
     midnight plus one day and ``grace_hours``; ``seven_days`` when it is at or
     before the local call time plus ``limit_days``. A NULL time gives 0.
     """
-    rows = REPORTING.select(reports, start, end)
+    rows = REPORTING.with_families(families).select(reports, start, end)
     arrived = rules.local_time(F.col("arrived_at"), utc_offset_hours)
     called = rules.local_time(F.col("ts"), utc_offset_hours)
     deadline_8h = F.col("day").cast("timestamp_ntz") + _days(1) + _hours(grace_hours)
@@ -190,7 +191,7 @@ def report_rate_from_timeliness(timeliness: DataFrame) -> DataFrame:
 
 
 def report_rate(reports: DataFrame, start=None, end=None, utc_offset_hours: int = -3,
-                grace_hours: int = 8, limit_days: int = 7) -> DataFrame:
+                grace_hours: int = 8, limit_days: int = 7, families=("clients", "payments")) -> DataFrame:
     """Share of expected reports each institution delivered by each deadline, per counterpart and API.
 
     ``report_8h = a / (a + missing)`` with a the paired, unpaired and inconsistent
@@ -199,7 +200,7 @@ def report_rate(reports: DataFrame, start=None, end=None, utc_offset_hours: int
     reports count for the first rate and against the second. Groups whose only
     reports are late ones are dropped.
     """
-    t = report_timeliness(reports, start, end, utc_offset_hours, grace_hours, limit_days)
+    t = report_timeliness(reports, start, end, utc_offset_hours, grace_hours, limit_days, families)
     return report_rate_from_timeliness(t)
 
 

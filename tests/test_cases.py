@@ -196,3 +196,14 @@ def test_non_finite_latency_is_not_a_measurement(spark, value):
     assert (p["qtd"], p["p95"]) == (1, 10)
     [a] = as_dicts(latency.tail_latency_approx(unified(spark, opendata=rows)))
     assert (a["requests_count"], a["p95_ms"]) == (1, 10)
+
+
+def test_metrics_retarget_to_other_families(spark):
+    reports = unified(spark, security=[report(status="UNPAIRED", statuscode="529")])
+    assert reporting.report_rate(reports).count() == 0
+    assert reporting.report_rate(reports, families=("security",)).count() == 2
+    assert latency.tail_latency_exact(reports).count() == 0
+    assert overload.overload_rate(reports, families=("security",)).count() == 1
+    assert overload.overload_rate(reports, families=("clients",)).count() == 0
+    with pytest.raises(ValueError):
+        calls.valid_calls(reports, families=("unknown",))
