@@ -318,16 +318,24 @@ def report_rate_stream(spark, tables_dir) -> DataFrame:
 # Operational runs ----------------------------------------------------------------------------
 
 def metrics_daily_refresh(spark, tables_dir, start=None, end=None) -> DataFrame:
-    """Refresh the eight metric tables for the range in the shared warehouse folder."""
+    """Refresh the eight metric tables for the range; returns the published rows per table and day.
+
+    The tables go to this application's folder under the shared checkpoint
+    folder; ``callpulse.plans.refresh.refresh_days`` takes any warehouse folder.
+    """
     from callpulse.plans.refresh import refresh_days
     from callpulse.session import location_tag, shared_path
-    warehouse = shared_path(spark, "warehouse", location_tag(tables_dir))
+    warehouse = shared_path(spark, "warehouse", location_tag(tables_dir), per_application=True)
     return refresh_days(spark, ReportTables.from_dir(spark, tables_dir), warehouse, start, end)
 
 
 def ingest_reports(spark, tables_dir) -> DataFrame:
-    """Load the report files delivered to ``tables_dir`` into the shared warehouse folder."""
+    """Load the report files delivered to ``tables_dir``; returns loaded rows per family and day.
+
+    The tables go to this application's folder under the shared checkpoint
+    folder; ``callpulse.plans.ingest.ingest_reports`` takes any warehouse folder.
+    """
     from callpulse.plans.ingest import ingest_reports as ingest
     from callpulse.session import location_tag, shared_path
-    warehouse = shared_path(spark, "ingested", location_tag(tables_dir))
+    warehouse = shared_path(spark, "ingested", location_tag(tables_dir), per_application=True)
     return ingest(spark, tables_dir, warehouse)

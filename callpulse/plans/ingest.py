@@ -39,6 +39,12 @@ def _landing_stream(spark: SparkSession, location: str, family: str, fmt: str) -
     return reader.schema(schema).load(location)
 
 
+def _checkpoint_for(table: str) -> str:
+    """The load's checkpoint sits beside its table and is named after it, so a new table starts fresh."""
+    parent, name = posixpath.split(table.rstrip("/"))
+    return posixpath.join(parent, "_checkpoints", name)
+
+
 def ingest_family(spark: SparkSession, landing: str, warehouse: str, family: str, fmt: str = "parquet"):
     """Start loading one family's delivered files; returns the started streaming queries."""
     stream = _landing_stream(spark, landing, family, fmt)
@@ -51,11 +57,12 @@ def ingest_family(spark: SparkSession, landing: str, warehouse: str, family: str
         bad = (stream.where(F.col(CORRUPT).isNotNull())
                .select(F.lit(family).alias("family"), F.col(CORRUPT).alias("raw"),
                        *[c for c in stream.columns if c != CORRUPT]))
+        rejected = posixpath.join(warehouse, f"rejected_{family}")
         queries.append(bad.writeStream.format("parquet").trigger(availableNow=True)
-                       .option("checkpointLocation", posixpath.join(warehouse, "_checkpoints", f"rejected_{family}"))
-                       .start(posixpath.join(warehouse, f"rejected_{family}")))
+                       .option("checkpointLocation", _checkpoint_for(rejected))
+                       .start(rejected))
     queries.append(good.writeStream.format("parquet").partitionBy("ts_to_date_gmt").trigger(availableNow=True)
-                   .option("checkpointLocation", posixpath.join(warehouse, "_checkpoints", f"reports_{family}"))
+                   .option("checkpointLocation", _checkpoint_for(table))
                    .start(table))
     return queries
 
