@@ -17,7 +17,7 @@ def _meets(successes: Column, calls: Column, threshold: float) -> Column:
     return successes * F.lit(10000) >= calls * F.lit(q)
 
 
-def _minute_counts(calls: DataFrame, keys) -> DataFrame:
+def minute_counts(calls: DataFrame, keys) -> DataFrame:
     """Successful and total valid calls per key and minute; NULL times form one minute."""
     return (calls.groupBy(*keys, rules.minute_of("ts").alias("minute"))
             .agg(F.count_if(rules.is_success_code()).alias("successes"),
@@ -31,14 +31,15 @@ def availability_by_minute(reports: DataFrame, start=None, end=None) -> DataFram
     'yyyy-MM-dd HH:mm:00' on the stored UTC clock; ``sucess`` is a double.
     """
     calls = AVAILABILITY.select(reports, start, end)
-    counts = _minute_counts(calls, API + (F.col("day").alias("ts_to_date"),))
+    counts = minute_counts(calls, API + (F.col("day").alias("ts_to_date"),))
     return counts.select(*API, "ts_to_date",
                          rules.minute_text(F.col("minute")).alias("minute_ts"),
                          F.col("successes").cast("double").alias("sucess"),
                          F.col("calls").alias("total_requests"))
 
 
-def _daily(minutes: DataFrame, keys, threshold: float) -> DataFrame:
+def daily_from_minutes(minutes: DataFrame, keys, threshold: float) -> DataFrame:
+    """Day rows from per-minute ``successes`` and ``calls``: available, active minutes and their ratio."""
     return (minutes.groupBy(*keys)
             .agg(F.count_if(_meets(F.col("successes"), F.col("calls"), threshold)).alias("minutes_disponible"),
                  F.count(F.lit(1)).alias("total_minutes"),
@@ -55,16 +56,16 @@ def availability_daily(reports: DataFrame, start=None, end=None, threshold: floa
     not diluted by 1,440 minutes; minutes are not weighted by traffic.
     """
     calls = AVAILABILITY.with_families(families).select(reports, start, end)
-    minutes = _minute_counts(calls, API + (F.col("day").alias("ts_to_date"),))
-    return _daily(minutes, API + ("ts_to_date",), threshold)
+    minutes = minute_counts(calls, API + (F.col("day").alias("ts_to_date"),))
+    return daily_from_minutes(minutes, API + ("ts_to_date",), threshold)
 
 
 def availability_by_family(reports: DataFrame, start=None, end=None, threshold: float = 0.95,
                            families=TWO_SIDED) -> DataFrame:
     """``availability_daily`` for each two-sided family on its own rows, with a ``family`` column."""
     calls = AVAILABILITY.with_families(families).select(reports, start, end)
-    minutes = _minute_counts(calls, ("family",) + API + (F.col("day").alias("ts_to_date"),))
-    return _daily(minutes, ("family",) + API + ("ts_to_date",), threshold)
+    minutes = minute_counts(calls, ("family",) + API + (F.col("day").alias("ts_to_date"),))
+    return daily_from_minutes(minutes, ("family",) + API + ("ts_to_date",), threshold)
 
 
 def availability_period(daily: DataFrame) -> DataFrame:
@@ -87,7 +88,7 @@ def outage_windows(reports: DataFrame, start=None, end=None, threshold: float =
     of the range for each API, however busy the API is.
     """
     calls = AVAILABILITY.select(reports, start, end).where(F.col("ts").isNotNull())
-    minutes = _minute_counts(calls, API)
+    minutes = minute_counts(calls, API)
     down = minutes.where(~_meets(F.col("successes"), F.col("calls"), threshold))
     w = Window.partitionBy(*API).orderBy("minute")
     islands = down.withColumn(

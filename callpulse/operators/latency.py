@@ -48,7 +48,8 @@ def cumulative(histogram: DataFrame, keys=GROUP) -> DataFrame:
                                   "total": F.sum("calls").over(by_group)})
 
 
-def _exact_from_histogram(histogram: DataFrame, p: float, keys=GROUP) -> DataFrame:
+def exact_from_histogram(histogram: DataFrame, p: float, keys=GROUP) -> DataFrame:
+    """Per group: its size, the rank round(p * n) and the latency at that rank."""
     cum = cumulative(histogram, keys).withColumn("k", rules.rounded_rank(F.col("total"), p))
     hit = cum.where((F.col("upto") - F.col("calls") < F.col("k")) & (F.col("k") <= F.col("upto")))
     return hit.select(*keys, F.col("total").alias("qtd"),
@@ -69,7 +70,7 @@ def tail_latency_exact(reports: DataFrame, start=None, end=None, p: float = 0.95
     """
     hist = latency_histogram(reports, start, end, families=families, serverorgid=serverorgid,
                              endpoint=endpoint, httpmethod=httpmethod)
-    out = _exact_from_histogram(hist, p)
+    out = exact_from_histogram(hist, p)
     return _ordered(out, GROUP) if ordered else out
 
 
@@ -85,7 +86,7 @@ def tail_latency_exact_by_family(reports: DataFrame, start=None, end=None, p: fl
     """``tail_latency_exact`` for each two-sided family on its own rows, with a ``family`` column."""
     keys = ("family",) + GROUP
     hist = latency_histogram(reports, start, end, families=families, keys=keys)
-    return _exact_from_histogram(hist, p, keys)
+    return exact_from_histogram(hist, p, keys)
 
 
 def latency_percentiles_exact(reports: DataFrame, start=None, end=None,

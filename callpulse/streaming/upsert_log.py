@@ -1,11 +1,16 @@
-"""A result table upserted on its key, kept as a log of per-batch changes.
+"""A result table upserted on its key, kept as a log of per-batch changes with snapshots.
 
 Each micro-batch writes the rows it changed, with their full new values, into
 its own folder ``batch=<id>`` (subdivided by day when the rows have one) in
 overwrite mode. A micro-batch replayed after a failure rewrites exactly the
 same folder, so the table never double-counts. The current table is the newest
-row per key. A batch writes only the keys it changed, so it costs what it
-changed, not the size of the table; reading a few days prunes the day folders.
+row per key.
+
+Every ``snapshot_every`` batches the current table is also written whole to
+``_snapshot/<id>``; readers then read only the newest complete snapshot and the
+batches after it, so reading does not slow down as the stream runs for months.
+A batch writes only the keys it changed, and reading a few days prunes the
+day folders of both the snapshot and the batches.
 """
 
 from __future__ import annotations
@@ -15,34 +20,84 @@ from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.utils import AnalysisException
 
 BATCH = "batch"
 DAY = "ts_to_date"
+SNAPSHOTS = "_snapshot"
+
+
+def _entries(spark: SparkSession, folder: str) -> list[tuple[str, bool]]:
+    """(name, is complete) of the sub-folders of ``folder``, through the cluster's file system."""
+    jvm = spark.sparkContext._jvm
+    path = jvm.org.apache.hadoop.fs.Path(folder)
+    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(path):
+        return []
+    out = []
+    for status in fs.listStatus(path):
+        if status.isDirectory():
+            child = status.getPath()
+            out.append((child.getName(), fs.exists(jvm.org.apache.hadoop.fs.Path(child, "_SUCCESS"))))
+    return out
 
 
 class UpsertLog:
-    def __init__(self, path: str, keys: tuple[str, ...]):
+    def __init__(self, path: str, keys: tuple[str, ...], snapshot_every: int = 20):
         self.path = path
         self.keys = tuple(keys)
+        self.snapshot_every = snapshot_every
 
-    def write_batch(self, changed: DataFrame, batch_id: int) -> None:
-        """Store a batch's changed rows under its own id, replacing any earlier attempt of it."""
-        writer = changed.write.mode("overwrite")
-        if DAY in changed.columns:
+    def _batch_path(self, batch_id: int) -> str:
+        return posixpath.join(self.path, f"{BATCH}={batch_id:012d}")
+
+    def _write(self, df: DataFrame, path: str) -> None:
+        writer = df.write.mode("overwrite")
+        if DAY in df.columns:
             writer = writer.partitionBy(DAY)
-        writer.parquet(posixpath.join(self.path, f"{BATCH}={batch_id:012d}"))
+        writer.parquet(path)
+
+    def write_batch(self, changed: DataFrame, batch_id: int) -> None:
+        """Store a batch's changed rows under its own id, replacing any earlier attempt of it.
+
+        On every ``snapshot_every``-th batch the current table is also written whole.
+        """
+        self._write(changed, self._batch_path(batch_id))
+        if self.snapshot_every and batch_id > 0 and batch_id % self.snapshot_every == 0:
+            spark = changed.sparkSession
+            snapshot = self.current(spark, up_to=batch_id)
+            self._write(snapshot, posixpath.join(self.path, SNAPSHOTS, f"{batch_id:012d}"))
+
+    def _sources(self, spark: SparkSession, up_to: int | None) -> tuple[int | None, list[int]]:
+        """The newest complete snapshot at or before ``up_to`` and the batch ids after it."""
+        snapshots = [int(name) for name, done in _entries(spark, posixpath.join(self.path, SNAPSHOTS))
+                     if done and name.isdigit() and (up_to is None or int(name) <= up_to)]
+        base = max(snapshots) if snapshots else None
+        batches = []
+        for name, done in _entries(spark, self.path):
+            if done and name.startswith(f"{BATCH}="):
+                b = int(name.split("=", 1)[1])
+                if (base is None or b > base) and (up_to is None or b <= up_to):
+                    batches.append(b)
+        return base, sorted(batches)
 
-    def current(self, spark: SparkSession, days: DataFrame | None = None) -> DataFrame:
+    def current(self, spark: SparkSession, days: DataFrame | None = None, up_to: int | None = None) -> DataFrame:
         """The newest row of every key (NULL keys are keys like any other).
 
         With ``days`` (a frame with a ``ts_to_date`` column) only those days are read.
         """
-        try:
-            log = spark.read.parquet(self.path)
-        except AnalysisException:
-            raise RuntimeError(f"no batch has been written to {self.path} yet") from None
-        if days is not None:
+        base, batches = self._sources(spark, up_to)
+        parts = []
+        if base is not None:
+            snap = spark.read.parquet(posixpath.join(self.path, SNAPSHOTS, f"{base:012d}"))
+            parts.append(snap.withColumn(BATCH, F.lit(base)))
+        if batches:
+            log = (spark.read.option("basePath", self.path)
+                   .parquet(*[self._batch_path(b) for b in batches]))
+            parts.append(log.withColumn(BATCH, F.col(BATCH).cast("int")))
+        if not parts:
+            raise RuntimeError(f"no batch has been written to {self.path} yet")
+        log = reduce(lambda a, b: a.unionByName(b), parts)
+        if days is not None and DAY in log.columns:
             wanted = [r[DAY] for r in days.select(DAY).distinct().collect()]
             known = [d for d in wanted if d is not None]
             cond = F.col(DAY).isin(*known) if known else F.lit(False)
