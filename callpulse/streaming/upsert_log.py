@@ -51,7 +51,11 @@ class UpsertLog:
         return posixpath.join(self.path, f"{BATCH}={batch_id:012d}")
 
     def _write(self, df: DataFrame, path: str) -> None:
-        writer = df.write.mode("overwrite")
+        """Replace the folder as a whole (static overwrite, whatever the session's default).
+
+        Its ``_SUCCESS`` marker tells readers the folder is complete.
+        """
+        writer = df.write.mode("overwrite").option("partitionOverwriteMode", "static")
         if DAY in df.columns:
             writer = writer.partitionBy(DAY)
         writer.parquet(path)
