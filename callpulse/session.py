@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import hashlib
 import posixpath
+import tempfile
 
 from pyspark.sql import SparkSession
 
@@ -41,7 +42,11 @@ def shared_root(spark: SparkSession, per_application: bool = False) -> str:
     app = spark.sparkContext.getCheckpointDir()
     root = (app or base) if per_application else (base or app)
     if not root:
-        raise RuntimeError("spark.checkpoint.dir is not set: set it to a folder every executor shares")
+        if not spark.sparkContext.master.startswith("local"):
+            raise RuntimeError("spark.checkpoint.dir is not set: set it to a folder every executor shares")
+        # In local mode the one machine's disk is what every executor shares.
+        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="callpulse-"))
+        root = spark.sparkContext.getCheckpointDir()
     return root
 
 
