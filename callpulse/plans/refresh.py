@@ -8,7 +8,8 @@
 2. The laws the metrics must obey are checked on the staged outputs; if one
    fails, nothing is published.
 3. Each metric's days are replaced in its published table by dynamic
-   partition overwrite, so a rerun after a stop publishes the same days again.
+   partition overwrite, so a rerun after a stop publishes the same days again;
+   a day of the range that no longer has any rows is overwritten empty.
 """
 
 from __future__ import annotations
@@ -22,7 +23,7 @@ from pyspark.sql import functions as F
 from callpulse.functions import rules
 from callpulse.functions.populations import REPORTING
 from callpulse.operators import availability, calls, combined, latency, overload, reporting, unify, volume
-from callpulse.plans.storage import remove_own_folder, replace_days
+from callpulse.plans.storage import empty_stale_days, remove_own_folder, replace_days
 from callpulse.sources.reports import ReportTables
 
 METRICS = ("volume_by_org", "volume_opendata", "valid_calls", "overload_rate", "availability_daily",
@@ -87,7 +88,9 @@ def refresh_days(spark: SparkSession, tables: ReportTables, warehouse: str, star
                                  + ", ".join(f"{r['check_name']}={r['violations']}" for r in failed))
 
     for name in METRICS:
-        replace_days(staged[name], posixpath.join(warehouse, name))
+        target = posixpath.join(warehouse, name)
+        empty_stale_days(spark, staged[name], target, rules.day_in_range("ts_to_date", start, end))
+        replace_days(staged[name], target)
     remove_own_folder(spark, staging)
     return published_days(spark, warehouse, start, end)
 

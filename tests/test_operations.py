@@ -168,3 +168,17 @@ def test_jobs_run_over_ingested_tables_and_prune_days(spark, sf0001, workdir):
     plan = jobs.availability_daily(spark, warehouse, "2026-03-10", "2026-03-12")._jdf.queryExecution() \
         .executedPlan().toString()
     assert "PartitionFilters: [isnotnull(ts_to_date_gmt" in plan
+
+
+def test_refresh_empties_a_day_that_lost_all_its_rows(spark, odd_dir, workdir):
+    warehouse = os.path.join(workdir, "warehouse")
+    tables = ReportTables.from_dir(spark, odd_dir)
+    refresh.refresh_days(spark, tables, warehouse, DAY, DAY + dt.timedelta(days=1))
+    assert published(spark, warehouse, "volume_by_org").where(F.col("ts_to_date") == F.lit(DAY)).count() > 0
+    # the day's reports are withdrawn from every family, then the range is refreshed again
+    withdrawn = ReportTables({f: df.where(~(F.col("ts_to_date_gmt") == F.lit(DAY))
+                                          | F.col("ts_to_date_gmt").isNull()) for f, df in tables.frames.items()})
+    refresh.refresh_days(spark, withdrawn, warehouse, DAY, DAY + dt.timedelta(days=1))
+    vol = published(spark, warehouse, "volume_by_org")
+    assert vol.where(F.col("ts_to_date") == F.lit(DAY)).count() == 0
+    assert vol.where(F.col("ts_to_date") == F.lit(DAY + dt.timedelta(days=1))).count() > 0
