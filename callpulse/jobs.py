@@ -216,22 +216,38 @@ def api_daily_dashboard(spark, tables_dir, start=None, end=None) -> DataFrame:
         latency.tail_latency_exact(reports, start, end, ordered=False))
 
 
+def _shared_cube(spark, reports, start, end) -> DataFrame:
+    """The call cube of the range, computed once and kept in the shared checkpoint folder.
+
+    Each metric derived from it filters on its grouping columns, which the
+    optimizer would push below the aggregation, giving every metric its own
+    scan; a checkpointed cube is read instead, and its lineage is cut.
+    """
+    from callpulse.session import shared_root
+    shared_root(spark, per_application=True)
+    return calls.call_cube(reports, start, end).checkpoint(eager=True)
+
+
 def institution_daily_summary(spark, tables_dir, start=None, end=None) -> DataFrame:
+    """Volumes and overload come from one call cube, scanned and aggregated once."""
     reports = load(spark, tables_dir)
+    cube = _shared_cube(spark, reports, start, end)
     rates = reporting.report_rate(reports, start, end)
     return combined.institution_daily_summary(
-        volume.volume_by_org(reports, start, end),
-        overload.overload_rate(reports, start, end, ordered=False),
+        calls.volume_from_cube(cube),
+        calls.overload_from_cube(cube),
         reporting.report_rate_by_org(rates))
 
 
 def metric_invariants(spark, tables_dir, start=None, end=None) -> DataFrame:
+    """The laws checked on this range's outputs; the call-count outputs share one call cube."""
     reports = load(spark, tables_dir)
+    cube = _shared_cube(spark, reports, start, end)
     unpaired = REPORTING.select(reports, start, end).where(F.col("status") == rules.UNPAIRED)
     return combined.metric_invariants(
-        volume.volume_by_org(reports, start, end),
-        calls.valid_calls(reports, start, end),
-        overload.overload_rate(reports, start, end, ordered=False),
+        calls.volume_from_cube(cube),
+        calls.valid_calls_from_cube(cube),
+        calls.overload_from_cube(cube),
         availability.availability_daily(reports, start, end),
         latency.tail_latency_exact(reports, start, end, ordered=False),
         reporting.report_rate(reports, start, end),

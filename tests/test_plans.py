@@ -78,3 +78,28 @@ def test_results_do_not_depend_on_partitioning(spark, sf0001, name):
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", before)
     assert one == many
+
+
+
+def _clients_scans(df) -> int:
+    return sum(1 for line in plan_text(df).splitlines()
+               if "FileScan parquet" in line and "reports_clients" in line)
+
+
+def test_invariants_read_one_checkpointed_cube(spark, sf0001):
+    """Volumes, valid calls and overload come from a checkpointed cube: fewer scans than direct metrics."""
+    from pyspark.sql import functions as F
+
+    from callpulse.operators import availability, calls, combined, latency, overload, reporting, volume
+    reports = jobs.load(spark, sf0001)
+    direct = combined.metric_invariants(
+        volume.volume_by_org(reports), calls.valid_calls(reports), overload.overload_rate(reports, ordered=False),
+        availability.availability_daily(reports), latency.tail_latency_exact(reports, ordered=False),
+        reporting.report_rate(reports), reports.where(F.col("status") == "UNPAIRED"))
+    shared = jobs.metric_invariants(spark, sf0001)
+    assert "ExistingRDD" in plan_text(shared) or "LogicalRDD" in plan_text(shared)
+    assert _clients_scans(shared) < _clients_scans(direct)
+
+
+def test_summary_scans_customer_data_only_for_the_report_rate(spark, sf0001):
+    assert _clients_scans(jobs.institution_daily_summary(spark, sf0001)) == 1
