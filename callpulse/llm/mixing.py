@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 BLOCK_WORDS = 256
 MAX_REPEATS = 3
 WEIGHTS = (1, 2, 3)
-_BUCKET_ROWS = 20_000
+_BUCKET_ROWS = 2_000
 _GOLDEN = np.uint64(0x9E3779B97F4A7C15)  # the golden ratio's fraction, times 2**64
 
 
