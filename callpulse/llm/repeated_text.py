@@ -26,7 +26,7 @@ from callpulse.llm.textbatch import Texts, mix, slices, small_batches
 
 LENGTH = 200
 ANCHOR = 24
-_SORTED_AT_ONCE = 8 << 20  # bytes of run text sorted together, rounded up to whole groups
+_SORTED_AT_ONCE = 1 << 20  # bytes of run text sorted together, rounded up to whole groups
 
 
 def anchored_runs(texts: Texts, length: int = LENGTH, anchor: int = ANCHOR) -> dict[str, np.ndarray]:
@@ -167,7 +167,7 @@ def sort_edges(docs: DataFrame, runs: DataFrame) -> DataFrame:
 
     def texts_of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for key, text, runs in zip(*(batch.column(k).to_pylist() for k in range(3))):
+            for key, text, runs in zip(*(batch.column(k).to_pylist() for k in (1, 2, 3))):
                 raw = text.encode()
                 rows = [(r["anchor"], key, r["start"], r["place"], raw[r["start"]:r["start"] + r["windows"] + LENGTH - 1]) for r in runs]
                 yield pa.RecordBatch.from_arrays([pa.array(x, kind) for x, kind in zip(zip(*rows), kinds)],
@@ -197,7 +197,8 @@ def sort_edges(docs: DataFrame, runs: DataFrame) -> DataFrame:
         if held:
             yield results(pa.Table.from_batches(held))
 
-    pieces = (docs.select("text_key", "text").join(wanted, "text_key").select("text_key", "text", "runs")
+    # With doc_id, this shuffle of the texts is the one that removal needs too, so Spark runs it once.
+    pieces = (docs.join(wanted, "text_key").select("doc_id", "text_key", "text", "runs")
               .mapInArrow(texts_of, "anchor long, text_key long, start int, place int, raw binary")
               .dropDuplicates(["anchor", "text_key", "start"]))
     return (pieces.repartition("anchor").sortWithinPartitions("anchor").select("anchor", "text_key", "start", "place", "raw")
