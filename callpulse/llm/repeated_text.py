@@ -18,7 +18,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from callpulse.llm.components import checkpointed
@@ -150,12 +150,15 @@ def find_runs(docs: DataFrame) -> DataFrame:
 
     runs = docs.select("text_key", "text").mapInArrow(
         cut, "anchor long, content long, text_key long, start int, windows int, place int")
-    anchor, content = Window.partitionBy("anchor"), Window.partitionBy("anchor", "content")
-    counted = runs.select("*", F.count("*").over(anchor).alias("n"), F.min("content").over(anchor).alias("low"),
-                          F.max("content").over(anchor).alias("high"), F.count("*").over(content).alias("same"),
-                          F.row_number().over(content.orderBy("text_key", "start")).alias("copy")).where("n > 1")
-    return (counted.select("anchor", "text_key", "start", "windows", "place", (F.col("same") > 1).alias("whole"),
-                           ((F.col("low") != F.col("high")) & (F.col("copy") == 1)).alias("sorted"))
+    # Counts first, then joins: a passage that a third of all documents share is summed up in parts, and Spark splits its join.
+    repeated = (runs.groupBy("anchor").agg(F.count("*").alias("n"), (F.min("content") != F.max("content")).alias("varies"))
+                .where("n > 1").select("anchor", "varies"))
+    runs = checkpointed(runs.join(repeated, "anchor"))
+    first = F.min(F.struct("text_key", "start")).alias("first")
+    contents = runs.groupBy("anchor", "content").agg((F.count("*") > 1).alias("whole"), first)
+    is_first = (F.col("text_key") == F.col("first.text_key")) & (F.col("start") == F.col("first.start"))
+    return (runs.join(contents, ["anchor", "content"])
+            .select("anchor", "text_key", "start", "windows", "place", "whole", (F.col("varies") & is_first).alias("sorted"))
             .where("whole OR sorted"))
 
 
