@@ -1,6 +1,6 @@
 """Main text of web pages, with page templates deduced from pages of the same host.
 
-Every tag (with its place among the open elements) and every run of text is a token. Tokens
+Every block tag (with its place among the open elements) and every block of text is a token. Tokens
 that occur equally often on every page of a host, that is, share one occurrence vector,
 form an equivalence class. A class is valid if it holds markup, spans enough pages and its
 tokens always stand in one enclosing element; nested by these elements, the valid classes are
@@ -15,6 +15,7 @@ any size is aggregated in parts, and no task sees more than one page at a time.
 from __future__ import annotations
 
 import html
+import itertools
 import re
 from collections.abc import Iterator
 
@@ -70,8 +71,29 @@ def tokens(page: str) -> Iterator[tuple[str, str, str, bool, bool]]:
             yield ("inline" if name in _INLINE else "open"), name, path, article, out
 
 
+def blocks(page: str) -> Iterator[tuple[str, str, str, bool, bool]]:
+    """The tokens of a page with the text between two block tags as one token, inline tags left out."""
+    held: list[tuple[str, str, str, bool, bool]] = []
+    for token in tokens(page):
+        if token[0] == "text":
+            held.append(token)
+        elif token[0] in ("open", "close", "break"):
+            yield from _joined(held)
+            held = []
+            yield token
+    yield from _joined(held)
+
+
+def _joined(texts: list[tuple[str, str, str, bool, bool]]) -> Iterator[tuple[str, str, str, bool, bool]]:
+    """One token for each stretch of texts alike in what encloses them."""
+    for place, group in itertools.groupby(texts, key=lambda t: t[2:]):
+        value = " ".join("".join(html.unescape(t[1]) for t in group).split())
+        if value:
+            yield ("text", value, *place)
+
+
 def _text_hash(path: str, text: str) -> int:
-    return xxhash.xxh64_intdigest(f"{path}\n{' '.join(text.split())}") - (1 << 63)
+    return xxhash.xxh64_intdigest(f"{path}\n{text}") - (1 << 63)
 
 
 def host_of(url="url"):
@@ -86,9 +108,7 @@ def template_texts(pages: DataFrame, min_pages: int = MIN_PAGES) -> DataFrame:
             sums: dict[tuple[str, int, bool], list[int]] = {}
             for host, page in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
                 counts: dict[tuple[int, bool], list[int]] = {}
-                for kind, value, path, *_ in tokens(page or ""):
-                    if kind == "text" and not value.strip():
-                        continue
+                for kind, value, path, *_ in blocks(page or ""):
                     token = _text_hash(path, value) if kind == "text" else xxhash.xxh64_intdigest(f"{kind} {value} {path}") - (1 << 63)
                     counts.setdefault((token, kind == "text"), [0, xxhash.xxh64_intdigest(path) - (1 << 63)])[0] += 1
                 number = xxhash.xxh64_intdigest(page or "")
@@ -117,15 +137,10 @@ def template_texts(pages: DataFrame, min_pages: int = MIN_PAGES) -> DataFrame:
 
 def main_text(page: str, template: frozenset[int]) -> str:
     """The page's own text in its article (or, without one, in its body), blocks joined by one blank."""
-    parts = list(tokens(page))
+    parts = list(blocks(page))
     whole = not any(article for *_, article, _ in parts)
-    kept = []
-    for kind, value, path, article, out in parts:
-        if kind in ("open", "close", "break"):
-            kept.append(" ")
-        elif kind == "text" and not out and (article or whole) and not (template and _text_hash(path, value) in template):
-            kept.append(html.unescape(value))
-    return " ".join("".join(kept).split())
+    return " ".join(value for kind, value, path, article, out in parts
+                    if kind == "text" and not out and (article or whole) and not (template and _text_hash(path, value) in template))
 
 
 def extract_main_text(pages: DataFrame) -> DataFrame:

@@ -77,7 +77,7 @@ class Texts:
 
     @classmethod
     def of(cls, texts: list[str | None]) -> Texts:
-        return next(slices(pa.array(texts, pa.string()), 1 << 40))
+        return next(slices(pa.array(texts, pa.string()), 1 << 40), cls(np.zeros(0, np.uint8), np.zeros(1, np.int64)))
 
     def words(self, word_bytes: np.ndarray) -> Words:
         return Words(self, word_bytes)
