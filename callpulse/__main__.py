@@ -4,7 +4,7 @@
         --start 2026-03-01 --end 2026-03-31
 
 Results with a ``ts_to_date`` column are written partitioned by day, replacing
-only the days they hold; other results replace the output folder.
+exactly the days of the range; other results replace the output folder.
 """
 
 from __future__ import annotations
@@ -14,7 +14,9 @@ import inspect
 import sys
 
 from callpulse import jobs
-from callpulse.plans.storage import replace_days
+from callpulse.functions.rules import day_in_range
+from callpulse.plans.refresh import WRITTEN_ORDER
+from callpulse.plans.storage import empty_stale_days, replace_days
 from callpulse.session import build_session
 
 
@@ -50,7 +52,8 @@ def main(argv=None) -> int:
     spark = build_session(args.master)
     result = fn(spark, args.tables_dir, **kwargs)
     if "ts_to_date" in result.columns:
-        replace_days(result, args.output)
+        empty_stale_days(spark, result, args.output, day_in_range("ts_to_date", args.start, args.end))
+        replace_days(result, args.output, order=WRITTEN_ORDER.get(args.job, ()))
     else:
         result.write.mode("overwrite").parquet(args.output)
     return 0

@@ -117,29 +117,37 @@ def latency_ms(col: str = "processtimespan") -> Column:
     return F.round(F.col(col)).cast("long")
 
 
-def quantile_basis_points(p: float) -> int:
-    """A quantile as an exact integer number of basis points (0.95 -> 9500)."""
-    q = round(p * 10000)
-    if not 0 < q <= 10000:
+QUANTILE_PARTS = 10 ** 8  # keeps n * parts within a long for groups of up to 90 billion calls
+
+
+def quantile_parts(p: float) -> int:
+    """A quantile as a whole number of ``QUANTILE_PARTS``, so that ranks need no floating point."""
+    q = round(p * QUANTILE_PARTS)
+    if not 0 < q <= QUANTILE_PARTS:
         raise ValueError(f"quantile must lie in (0, 1], got {p}")
     return q
 
 
+def whole_quotient(value: Column, divisor: int) -> Column:
+    """Integer division of a non-negative long; ``/`` would go through a double."""
+    return F.call_function("div", value, F.lit(divisor))
+
+
 def rounded_rank(n: Column, p: float) -> Column:
     """Rank k = round(p * n) with halves up, clamped to [1, n], in exact integer arithmetic.
 
     For p = 0.95 this is floor((19 n + 10) / 20). It is not the textbook nearest
     rank ceil(p * n): n = 11 gives 10, n = 19 gives 18.
     """
-    q = quantile_basis_points(p)
-    k = F.floor((n * F.lit(q) + F.lit(5000)) / F.lit(10000)).cast("long")
+    q = quantile_parts(p)
+    k = whole_quotient(n.cast("long") * F.lit(q) + F.lit(QUANTILE_PARTS // 2), QUANTILE_PARTS)
     return F.least(F.greatest(k, F.lit(1).cast("long")), n.cast("long"))
 
 
 def nearest_rank(n: Column, p: float) -> Column:
     """Textbook nearest rank ceil(p * n), clamped to [1, n]."""
-    q = quantile_basis_points(p)
-    k = F.floor((n * F.lit(q) + F.lit(9999)) / F.lit(10000)).cast("long")
+    q = quantile_parts(p)
+    k = whole_quotient(n.cast("long") * F.lit(q) + F.lit(QUANTILE_PARTS - 1), QUANTILE_PARTS)
     return F.least(F.greatest(k, F.lit(1).cast("long")), n.cast("long"))
 
 

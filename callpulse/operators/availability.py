@@ -13,8 +13,8 @@ API = ("serverorgid", "endpoint", "httpmethod")
 
 def _meets(successes: Column, calls: Column, threshold: float) -> Column:
     """successes / calls >= threshold, in exact integer arithmetic (0.95 passes at 19 of 20)."""
-    q = rules.quantile_basis_points(threshold)
-    return successes * F.lit(10000) >= calls * F.lit(q)
+    q = rules.quantile_parts(threshold)
+    return successes * F.lit(rules.QUANTILE_PARTS) >= calls * F.lit(q)
 
 
 def minute_counts(calls: DataFrame, keys) -> DataFrame:

@@ -121,7 +121,9 @@ def ranked_latencies(reports: DataFrame, start=None, end=None, chunk_rows: int =
                         F.explode(F.sequence(first, F.col("upto"), F.lit(chunk_rows).cast("long")))
                         .alias("chunk_start"))
     chunk_end = F.least(F.col("chunk_start") + F.lit(chunk_rows - 1), F.col("upto"))
-    spread = chunks.repartition("chunk_start", *GROUP)
+    # A given number of tasks is kept, whereas adaptive execution would merge them by the histogram's small size.
+    tasks = int(chunks.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    spread = chunks.repartition(tasks, "chunk_start", *GROUP)
     return spread.select(*GROUP, F.col("latency").alias("processtimespan"),
                          F.explode(F.sequence(F.col("chunk_start"), chunk_end)).alias("rn"),
                          "total")

@@ -14,20 +14,17 @@ import posixpath
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.sql.utils import AnalysisException
 
 from callpulse.operators import quality, unify
 from callpulse.plans.refresh import refresh_days
+from callpulse.plans.storage import read_table
 from callpulse.sources.reports import ReportTables
 
 MARK_SCHEMA = T.StructType([T.StructField("high_water_mark", T.TimestampNTZType(), True)])
 
 
 def read_mark(spark: SparkSession, state_dir: str):
-    try:
-        rows = spark.read.schema(MARK_SCHEMA).parquet(posixpath.join(state_dir, "high_water_mark")).collect()
-    except AnalysisException:
-        return None
+    rows = read_table(spark, posixpath.join(state_dir, "high_water_mark"), MARK_SCHEMA).collect()
     return rows[0]["high_water_mark"] if rows else None
 
 

@@ -10,7 +10,9 @@ partitioned by reporting day, so every job runs over them directly and a day
 range reads only its day folders.
 
 Rows a text format cannot parse (JSON or CSV) are routed to a rejects table
-with their raw text; unreadable files of a columnar format are skipped.
+with their raw text. A file that cannot be read at all stops the load with an
+error that names it; nothing of that batch counts as loaded, so the next run
+loads it once the file is delivered anew or taken away.
 """
 
 from __future__ import annotations
@@ -30,7 +32,7 @@ TEXT_FORMATS = ("json", "csv")
 
 def _landing_stream(spark: SparkSession, location: str, family: str, fmt: str) -> DataFrame:
     schema = schema_for(family)
-    reader = spark.readStream.format(fmt).option("ignoreCorruptFiles", "true")
+    reader = spark.readStream.format(fmt).option("ignoreCorruptFiles", "false")
     if fmt in TEXT_FORMATS:
         schema = T.StructType(schema.fields + [T.StructField(CORRUPT, T.StringType(), True)])
         reader = (reader.option("mode", "PERMISSIVE").option("columnNameOfCorruptRecord", CORRUPT))

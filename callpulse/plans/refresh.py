@@ -23,9 +23,12 @@ from pyspark.sql import functions as F
 from callpulse.functions import rules
 from callpulse.functions.populations import REPORTING
 from callpulse.operators import availability, calls, combined, latency, overload, reporting, unify, volume
-from callpulse.plans.storage import empty_stale_days, remove_own_folder, replace_days
+from callpulse.plans.storage import empty_stale_days, read_table, remove_own_folder, replace_days
 from callpulse.sources.reports import ReportTables
 
+#: Columns a metric's rows are written in order of, within each day.
+WRITTEN_ORDER = {"overload_rate": ("orgid",), "tail_latency_exact": ("serverorgid", "endpoint", "httpmethod")}
+
 METRICS = ("volume_by_org", "volume_opendata", "valid_calls", "overload_rate", "availability_daily",
            "tail_latency_exact", "tail_latency_approx", "report_rate")
 
@@ -76,11 +79,22 @@ def refresh_days(spark: SparkSession, tables: ReportTables, warehouse: str, star
     run_id = run_id or uuid.uuid4().hex
     reports = unify.unify_reports(tables)
     staging = posixpath.join(warehouse, "_staging", run_id)
-    replace_days(calls.call_cube(reports, start, end), posixpath.join(staging, "call_cube"))
-    cube = spark.read.parquet(posixpath.join(staging, "call_cube"))
-    for name, df in compute_metrics(reports, start, end, cube).items():
+    try:
+        schemas = _stage_and_publish(spark, reports, warehouse, staging, start, end)
+    finally:
+        remove_own_folder(spark, staging)
+    return published_days(spark, warehouse, schemas, start, end)
+
+
+def _stage_and_publish(spark: SparkSession, reports: DataFrame, warehouse: str, staging: str, start, end) -> dict:
+    """Compute, check and publish; returns the schema of each published table."""
+    counts = calls.call_cube(reports, start, end)
+    replace_days(counts, posixpath.join(staging, "call_cube"))
+    cube = read_table(spark, posixpath.join(staging, "call_cube"), counts.schema)
+    metrics = compute_metrics(reports, start, end, cube)
+    for name, df in metrics.items():
         replace_days(df, posixpath.join(staging, name))
-    staged = {name: spark.read.parquet(posixpath.join(staging, name)) for name in METRICS}
+    staged = {name: read_table(spark, posixpath.join(staging, name), metrics[name].schema) for name in METRICS}
 
     failed = [r for r in check_outputs(staged, reports, start, end).collect() if not r["passed"]]
     if failed:
@@ -90,16 +104,15 @@ def refresh_days(spark: SparkSession, tables: ReportTables, warehouse: str, star
     for name in METRICS:
         target = posixpath.join(warehouse, name)
         empty_stale_days(spark, staged[name], target, rules.day_in_range("ts_to_date", start, end))
-        replace_days(staged[name], target)
-    remove_own_folder(spark, staging)
-    return published_days(spark, warehouse, start, end)
+        replace_days(staged[name], target, order=WRITTEN_ORDER.get(name, ()))
+    return {name: df.schema for name, df in metrics.items()}
 
 
-def published_days(spark: SparkSession, warehouse: str, start=None, end=None) -> DataFrame:
+def published_days(spark: SparkSession, warehouse: str, schemas: dict, start=None, end=None) -> DataFrame:
     """Rows per published metric table and day within the range."""
     parts = []
     for name in METRICS:
-        df = spark.read.parquet(posixpath.join(warehouse, name))
+        df = read_table(spark, posixpath.join(warehouse, name), schemas[name])
         parts.append(df.where(rules.day_in_range("ts_to_date", start, end))
                      .groupBy("ts_to_date").agg(F.count(F.lit(1)).alias("rows"))
                      .select(F.lit(name).alias("table_name"), "ts_to_date", "rows"))

@@ -12,6 +12,7 @@ import os
 from dataclasses import dataclass, field
 from typing import Mapping
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from callpulse.schemas import FAMILIES, schema_for
@@ -28,9 +29,24 @@ def read_family(spark: SparkSession, location: str, family: str, fmt: str = "par
     if fmt == "table":
         df = spark.table(location)
         return df.select(*[df[f.name].cast(f.dataType).alias(f.name) for f in schema.fields])
+    if fmt == "parquet":
+        check_columns(spark, location, schema.names)
     return spark.read.schema(schema).format(fmt).load(location)
 
 
+def check_columns(spark: SparkSession, location: str, wanted: list[str]) -> None:
+    """Raise an error if the files lack a declared column, which would otherwise read as NULL."""
+    try:
+        found = spark.read.parquet(location).columns
+    except AnalysisException as error:
+        if error.getCondition() == "UNABLE_TO_INFER_SCHEMA":  # a table without files yet
+            return
+        raise
+    missing = [c for c in wanted if c not in found]
+    if missing:
+        raise ValueError(f"{location} lacks the columns {', '.join(missing)}; it has {', '.join(found)}")
+
+
 def stream_family(spark: SparkSession, location: str, family: str, fmt: str = "parquet",
                   max_files_per_trigger: int | None = None) -> DataFrame:
     """Read one family as a stream of appended files, with its declared schema.

@@ -71,6 +71,9 @@ class UpsertLog:
             snapshot = self.current(spark, up_to=batch_id)
             self._write(snapshot, posixpath.join(self.path, SNAPSHOTS, f"{batch_id:012d}"))
 
+    def is_empty(self, spark: SparkSession) -> bool:
+        return self._sources(spark, None) == (None, [])
+
     def _sources(self, spark: SparkSession, up_to: int | None) -> tuple[int | None, list[int]]:
         """The newest complete snapshot at or before ``up_to`` and the batch ids after it."""
         snapshots = [int(name) for name, done in _entries(spark, posixpath.join(self.path, SNAPSHOTS))
