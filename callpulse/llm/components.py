@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+import uuid
+
 import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from callpulse.session import shared_root
+from callpulse.session import shared_path, shared_root
 
 
 def checkpointed(df: DataFrame) -> DataFrame:
@@ -18,6 +20,13 @@ def checkpointed(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
+def staged(df: DataFrame) -> DataFrame:
+    """``df`` written to a new Parquet table in the shared folder and read again; smaller than a checkpoint."""
+    path = shared_path(df.sparkSession, "staged", uuid.uuid4().hex)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def roots_of(n: int, left: np.ndarray, right: np.ndarray) -> np.ndarray:
     """The smallest reachable number for each of ``n`` nodes linked pairwise, within one task's memory."""
     root = np.arange(n)

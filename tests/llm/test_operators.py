@@ -7,7 +7,7 @@ import numpy as np
 import pytest
 import xxhash
 
-from callpulse.llm import decontamination, html_text, mixing, quality_classifier, quality_rules, repeated_text, sharding, simhash, url_filter
+from callpulse.llm import decontamination, html_text, line_dedup, mixing, quality_classifier, quality_rules, repeated_text, sharding, simhash, url_filter
 
 PROSE = "The grey heron waits beside the slow river until a careless fish drifts near, and then it strikes. "
 LONG = " ".join(f"word{k * 7919 % 1000}" for k in range(900))
@@ -208,3 +208,24 @@ def test_main_text_drops_template_and_chrome(spark):
     rows = [(k, "http://one.example/" + str(k), page.format(k)) for k in range(12)] + [(90, None, None), (91, "x", ""), (92, "http://b.c/", "a < b")]
     got = {r["page_id"]: r["text"] for r in html_text.extract_main_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
     assert [got[k] for k in (3, 90, 91, 92)] == ["On 3 Own & text 3. More3", "", "", "a < b"]
+
+
+def test_later_matching_lines_go(spark):
+    words = [f"w{k}" for k in range(60)]
+    near = words[:30] + ["changed"] + words[31:]
+    far = words[:20] + ["a", "b"] + words[22:40] + ["c"] + words[41:]
+    lines = [" ".join(words), "short line", "", " ".join(near), " ".join(far), "short  line", "other"]
+    rows = [(1, "\n".join(lines)), (2, " ".join(near) + "\nnew"), (3, None), (4, ""), (2, " ".join(near) + "\nnew"), (None, "other\n")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+
+    def matches(a, b):
+        a, b = ({tuple(x.split()[k:k + 5]) for k in range(max(len(x.split()) - 4, 1))} for x in (a, b))
+        return 5 * len(a & b) >= 4 * len(a | b)
+
+    ordered = [(d, x) for d, t in (rows[0], rows[1], rows[5]) for x in t.split("\n") if x.strip()]
+    kept = {d: [x for k, (e, x) in enumerate(ordered) if e == d and not any(matches(x, y) for _, y in ordered[:k])] for d in (1, 2, None)}
+    for r in line_dedup.drop_repeated_lines(docs).collect():
+        if r["text"]:
+            assert [x for x in r["text"].split("\n") if x.strip()] == kept[r["doc_id"]]
+    assert line_dedup.with_removed_lines(docs).count() == len(rows)
+    assert line_dedup.drop_repeated_lines(docs.limit(0)).count() == 0
