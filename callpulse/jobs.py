@@ -13,8 +13,8 @@ from pyspark.sql import functions as F
 
 from callpulse.functions import rules
 from callpulse.functions.populations import REPORTING
-from callpulse.operators import (availability, calls, combined, latency, overload, quality, reporting,
-                                 unify, volume)
+from callpulse.operators import (availability, calls, combined, endpoints, latency, matching, overload, quality,
+                                 reporting, unify, volume)
 from callpulse.schemas import FAMILIES, TWO_SIDED_FAMILIES
 from callpulse.sources.reports import ReportTables
 
@@ -108,8 +108,11 @@ def missing_reports(spark, tables_dir, start=None, end=None) -> DataFrame:
 
 
 def reconcile_reports(spark, tables_dir, start=None, end=None) -> DataFrame:
-    t = report_timeliness(spark, tables_dir, start, end)
-    return reporting.reconcile_reports(reporting.pairing_counts(t), reporting.missing_reports(t))
+    return reporting.reconcile_reports(report_timeliness(spark, tables_dir, start, end))
+
+
+def matched_calls(spark, tables_dir) -> DataFrame:
+    return matching.matched_calls(load(spark, tables_dir, TWO_SIDED_FAMILIES))
 
 
 # Variants and roll-ups -----------------------------------------------------------------------
@@ -192,6 +195,14 @@ def outage_windows(spark, tables_dir, start=None, end=None) -> DataFrame:
     return availability.outage_windows(load(spark, tables_dir, CLIENTS), start, end)
 
 
+def outage_windows_by_family(spark, tables_dir, start=None, end=None) -> DataFrame:
+    return availability.outage_windows_by_family(load(spark, tables_dir, TWO_SIDED_FAMILIES), start, end)
+
+
+def outage_impact(spark, tables_dir, start=None, end=None) -> DataFrame:
+    return availability.outage_impact(load(spark, tables_dir, TWO_SIDED_FAMILIES), start, end)
+
+
 def report_rate_by_org(spark, tables_dir, start=None, end=None) -> DataFrame:
     return reporting.report_rate_by_org(report_rate(spark, tables_dir, start, end))
 
@@ -204,6 +215,10 @@ def report_rate_period(spark, tables_dir, start=None, end=None) -> DataFrame:
     return reporting.report_rate_period(report_rate(spark, tables_dir, start, end))
 
 
+def report_rate_weekly(spark, tables_dir, start=None, end=None) -> DataFrame:
+    return reporting.report_rate_weekly(report_rate(spark, tables_dir, start, end))
+
+
 def arrival_compliance(spark, tables_dir, start=None, end=None) -> DataFrame:
     return reporting.arrival_compliance(report_timeliness(spark, tables_dir, start, end))
 
@@ -280,6 +295,14 @@ def reporter_consistency(spark, tables_dir) -> DataFrame:
     return quality.reporter_consistency(load(spark, tables_dir, TWO_SIDED_FAMILIES))
 
 
+def pairing_audit(spark, tables_dir) -> DataFrame:
+    return matching.pairing_audit(load(spark, tables_dir, TWO_SIDED_FAMILIES))
+
+
+def endpoint_templates(spark, tables_dir) -> DataFrame:
+    return endpoints.endpoint_templates(load(spark, tables_dir))
+
+
 def affected_days(spark, tables_dir, cutoff=None) -> DataFrame:
     return quality.affected_days(load(spark, tables_dir, TWO_SIDED_FAMILIES), cutoff)
 

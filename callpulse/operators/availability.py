@@ -78,6 +78,28 @@ def availability_period(daily: DataFrame) -> DataFrame:
             .withColumn("disp_period", F.col("minutes_disponible") / F.col("total_minutes")))
 
 
+def _down_minutes(calls: DataFrame, keys, threshold: float) -> DataFrame:
+    """The unavailable minutes of each API, with ``island``, which is constant exactly along a run of them."""
+    minutes = minute_counts(calls, keys)
+    down = minutes.where(~_meets(F.col("successes"), F.col("calls"), threshold))
+    w = Window.partitionBy(*keys).orderBy("minute")
+    return down.withColumn("island", rules.minute_index(F.col("minute")) - F.row_number().over(w))
+
+
+def _windows(down: DataFrame, keys) -> DataFrame:
+    return (down.groupBy(*keys, "island")
+            .agg(F.min("minute").alias("window_start"),
+                 F.max("minute").alias("window_end"),
+                 F.count(F.lit(1)).alias("minutes"),
+                 F.sum("calls").alias("calls"),
+                 F.sum("successes").alias("successes"))
+            .drop("island"))
+
+
+def _timed_calls(reports: DataFrame, start, end, families) -> DataFrame:
+    return AVAILABILITY.with_families(families).select(reports, start, end).where(F.col("ts").isNotNull())
+
+
 def outage_windows(reports: DataFrame, start=None, end=None, threshold: float = 0.95) -> DataFrame:
     """Maximal runs of consecutive unavailable minutes per server and API.
 
@@ -87,16 +109,31 @@ def outage_windows(reports: DataFrame, start=None, end=None, threshold: float =
     is constant exactly along a run. The window sees at most one row per minute
     of the range for each API, however busy the API is.
     """
-    calls = AVAILABILITY.select(reports, start, end).where(F.col("ts").isNotNull())
-    minutes = minute_counts(calls, API)
-    down = minutes.where(~_meets(F.col("successes"), F.col("calls"), threshold))
-    w = Window.partitionBy(*API).orderBy("minute")
-    islands = down.withColumn(
-        "island", rules.minute_index(F.col("minute")) - F.row_number().over(w))
-    return (islands.groupBy(*API, "island")
-            .agg(F.min("minute").alias("window_start"),
-                 F.max("minute").alias("window_end"),
-                 F.count(F.lit(1)).alias("minutes"),
-                 F.sum("calls").alias("calls"),
-                 F.sum("successes").alias("successes"))
-            .drop("island"))
+    return _windows(_down_minutes(_timed_calls(reports, start, end, ("clients",)), API, threshold), API)
+
+
+def outage_windows_by_family(reports: DataFrame, start=None, end=None, threshold: float = 0.95,
+                             families=TWO_SIDED) -> DataFrame:
+    """``outage_windows`` for each two-sided family on its own rows, with a ``family`` column."""
+    keys = ("family",) + API
+    return _windows(_down_minutes(_timed_calls(reports, start, end, families), keys, threshold), keys)
+
+
+def outage_impact(reports: DataFrame, start=None, end=None, threshold: float = 0.95, families=TWO_SIDED) -> DataFrame:
+    """Which calling institutions each outage hit: their calls during it, and how many failed.
+
+    Calls are counted per caller and minute first; these counts meet the unavailable
+    minutes by equality, so no range join is needed. NULL keys agree with NULL.
+    """
+    keys = ("family",) + API
+    calls = _timed_calls(reports, start, end, families)
+    run = Window.partitionBy(*keys, "island")
+    down = _down_minutes(calls, keys, threshold).select(
+        *[F.col(k).alias(f"down_{k}") for k in keys], F.col("minute").alias("down_minute"),
+        F.min("minute").over(run).alias("window_start"), F.max("minute").over(run).alias("window_end"))
+    callers = minute_counts(calls, keys + ("clientorgid",))
+    same = F.col("minute") == F.col("down_minute")
+    for k in keys:
+        same = same & F.col(k).eqNullSafe(F.col(f"down_{k}"))
+    return (callers.join(down, same).groupBy(*keys, "window_start", "window_end", "clientorgid")
+            .agg(F.sum("calls").alias("calls"), F.sum(F.col("calls") - F.col("successes")).alias("failures")))

@@ -86,28 +86,31 @@ def missing_reports(timeliness: DataFrame) -> DataFrame:
                     "unpaired_counterpart_count"))
 
 
-def reconcile_reports(pairing: DataFrame, missing: DataFrame) -> DataFrame:
-    """Align own counts with missing charges on all seven keys, absent counts 0.
+def reconcile_reports(timeliness: DataFrame) -> DataFrame:
+    """``pairing_counts`` aligned with ``missing_reports`` on all seven keys, absent counts 0.
 
-    Matches the rows of a full outer join whose keys are all non-NULL; a NULL key
-    never matches, so such rows stay alone. Both inputs are unique on the seven
-    keys, so stacking them and summing per key (non-NULL keys only) gives the
-    join's rows with one shuffle of already aggregated rows and no sort.
+    Every report gives a row for its writer and one for the silent party, and both are
+    counted in one aggregation. Groups with a NULL key match nothing, so there the two
+    sides stay rows of their own: ``alone`` keeps them apart.
     """
-    keys = PARTY_API_DAY + FLAGS
-    p = pairing.select(*keys, "paired_count", "unpaired_self_count",
-                       F.lit(0).cast("long").alias("unpaired_counterpart_count"), "inconsisten_count")
-    m = missing.select(*keys, F.lit(0).cast("long").alias("paired_count"),
-                       F.lit(0).cast("long").alias("unpaired_self_count"), "unpaired_counterpart_count",
-                       F.lit(0).cast("long").alias("inconsisten_count"))
-    stacked = p.unionByName(m)
-    all_keys = F.lit(True)
-    for k in keys:
-        all_keys = all_keys & F.col(k).isNotNull()
-    counts = ("paired_count", "unpaired_self_count", "unpaired_counterpart_count", "inconsisten_count")
-    matched = (stacked.where(all_keys).groupBy(*keys)
-               .agg(*[F.sum(c).alias(c) for c in counts]))
-    return matched.unionByName(stacked.where(~all_keys))
+    def side(parties, flags, charged: bool) -> Column:
+        org, counterpart = parties
+        return F.struct(org.alias("orgid"), counterpart.alias("counterpart_id"),
+                        *[f.cast("int").alias(n) for f, n in zip(flags, FLAGS)], F.lit(charged).alias("charged"))
+
+    both = F.array(side(_own_party(), [F.col(f) for f in FLAGS], False),
+                   side(_silent_party(), [F.lit(1) for _ in FLAGS], True))
+    rows = timeliness.select("ts_to_date", "endpoint", "httpmethod", "status", F.inline(both))
+    unkeyed = F.lit(False)
+    for k in PARTY_API_DAY:
+        unkeyed = unkeyed | F.col(k).isNull()
+    own, unpaired = ~F.col("charged"), F.col("status") == rules.UNPAIRED
+    return (rows.groupBy(*PARTY_API_DAY, *FLAGS, F.when(unkeyed, F.col("charged")).alias("alone"))
+            .agg(F.count_if(own & (F.col("status") == rules.PAIRED)).alias("paired_count"),
+                 F.count_if(own & unpaired).alias("unpaired_self_count"),
+                 F.count_if(F.col("charged") & unpaired).alias("unpaired_counterpart_count"),
+                 F.count_if(own & (F.col("status") == rules.INCONSISTENT)).alias("inconsisten_count"))
+            .drop("alone"))
 
 
 def _contributions(timeliness: DataFrame, extra=()) -> DataFrame:
@@ -227,6 +230,17 @@ def report_rate_period(rates: DataFrame) -> DataFrame:
     return with_report_rates(counts)
 
 
+def report_rate_weekly(rates: DataFrame) -> DataFrame:
+    """``report_rate`` rows summed per institution and week; ``week_start`` is the week's Monday.
+
+    A week partly outside the range counts only its days inside.
+    """
+    week = F.date_sub("ts_to_date", F.weekday("ts_to_date")).alias("week_start")
+    counts = (rates.groupBy(week, "orgid")
+              .agg(F.count_distinct("ts_to_date").alias("days"), *[F.sum(c).alias(c) for c in COUNTERS]))
+    return with_report_rates(counts)
+
+
 def arrival_compliance(timeliness: DataFrame) -> DataFrame:
     """Per reporter and day: own reports, and how many met each deadline."""
     org, _ = _own_party()

@@ -183,7 +183,7 @@ def test_reconcile_keeps_null_keys_apart(spark):
     rows = [report(role="SERVER", status="UNPAIRED", clientorgid=None),
             report(role="CLIENT", status="UNPAIRED", clientorgid=None)]
     t = reporting.report_timeliness(unified(spark, clients=rows))
-    out = reporting.reconcile_reports(reporting.pairing_counts(t), reporting.missing_reports(t))
+    out = reporting.reconcile_reports(t)
     rows_with_null = [r for r in out.collect() if r["orgid"] is None or r["counterpart_id"] is None]
     assert len(rows_with_null) == out.count()
     assert sum(r["unpaired_counterpart_count"] for r in out.collect()) == 2

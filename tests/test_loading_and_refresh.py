@@ -79,5 +79,5 @@ def test_pairing_missing_and_reconciled_counts(spark):
     # The client is charged for the server's unpaired report, the server for the client's two.
     charged = counts(missing.where("unpaired_counterpart_count > 0"), "unpaired_counterpart_count")
     assert charged == {("C", "/a"): (1,), ("S", "/a"): (1,), ("S", None): (1,)}
-    aligned = reporting.reconcile_reports(own, missing).where(F.col("endpoint").isNotNull())
+    aligned = reporting.reconcile_reports(timeliness).where(F.col("endpoint").isNotNull())
     assert counts(aligned, *names, "unpaired_counterpart_count") == {("C", "/a"): (2, 1, 0, 1), ("S", "/a"): (1, 1, 1, 1)}
