@@ -13,7 +13,9 @@ from dataclasses import dataclass, field
 from typing import Mapping
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructField, TimestampNTZType, TimestampType
 
 from callpulse.schemas import FAMILIES, schema_for
 
@@ -23,12 +25,24 @@ def table_file(tables_dir: str, family: str) -> str:
     return os.path.join(tables_dir, f"reports_{family}.parquet")
 
 
+def _declared(df: DataFrame, declared: StructField) -> Column:
+    """A catalog column in its declared type. Zoned times become UTC wall clock.
+
+    A cast would give the wall clock of the session's time zone, so the instant is added to 1970 as an interval.
+    """
+    column = df[declared.name]
+    if isinstance(df.schema[declared.name].dataType, TimestampType) and isinstance(declared.dataType, TimestampNTZType):
+        seconds = (F.unix_micros(column).cast("decimal(20,0)") / F.lit(1_000_000)).cast("decimal(18,6)")
+        return F.lit("1970-01-01").cast("timestamp_ntz") + F.make_dt_interval(secs=seconds)
+    return column.cast(declared.dataType)
+
+
 def read_family(spark: SparkSession, location: str, family: str, fmt: str = "parquet") -> DataFrame:
     """Read one family from a file location, or from the catalog when ``fmt`` is 'table'."""
     schema = schema_for(family)
     if fmt == "table":
         df = spark.table(location)
-        return df.select(*[df[f.name].cast(f.dataType).alias(f.name) for f in schema.fields])
+        return df.select(*[_declared(df, f).alias(f.name) for f in schema.fields])
     if fmt == "parquet":
         check_columns(spark, location, schema.names)
     return spark.read.schema(schema).format(fmt).load(location)
