@@ -8,6 +8,8 @@ inclusive and default to every day present; a NULL day is never in a range.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -226,21 +228,23 @@ def arrival_compliance(spark, tables_dir, start=None, end=None) -> DataFrame:
 def api_daily_dashboard(spark, tables_dir, start=None, end=None) -> DataFrame:
     reports = load(spark, tables_dir, CLIENTS)
     return combined.api_daily_dashboard(
-        volume.volume_by_org(reports, start, end),
+        volume.served_volume(reports, start, end),
         availability.availability_daily(reports, start, end),
         latency.tail_latency_exact(reports, start, end, ordered=False))
 
 
 def _shared_cube(spark, reports, start, end) -> DataFrame:
-    """The call cube of the range, computed once and kept in the shared checkpoint folder.
+    """The call cube of the range, computed once and written to the shared folder.
 
     Each metric derived from it filters on its grouping columns, which the
     optimizer would push below the aggregation, giving every metric its own
-    scan; a checkpointed cube is read instead, and its lineage is cut.
+    scan; from a written cube each metric reads only the columns it needs.
     """
-    from callpulse.session import shared_root
-    shared_root(spark, per_application=True)
-    return calls.call_cube(reports, start, end).checkpoint(eager=True)
+    from callpulse.session import shared_path
+    path = shared_path(spark, "cubes", uuid.uuid4().hex, per_application=True)
+    cube = calls.call_cube(reports, start, end)
+    cube.write.parquet(path)
+    return spark.read.schema(cube.schema).parquet(path)
 
 
 def institution_daily_summary(spark, tables_dir, start=None, end=None) -> DataFrame:

@@ -30,16 +30,13 @@ def _side_by_side(keys, parts) -> DataFrame:
     return stacked.groupBy(*keys).agg(*[F.max(n).alias(n) for n, _ in columns])
 
 
-def api_daily_dashboard(volume: DataFrame, availability: DataFrame, latency: DataFrame) -> DataFrame:
+def api_daily_dashboard(served: DataFrame, availability: DataFrame, latency: DataFrame) -> DataFrame:
     """Served volume, availability and exact tail latency per server, API and day.
 
     Each metric keeps its own population: ``volume``, ``volume_as_server`` and
     ``qtd`` count different sets of calls and are never recombined.
     """
     keys = ("serverorgid", "endpoint", "httpmethod", "ts_to_date")
-    served = (volume.where(F.col("volume_as_server") > 0)
-              .select(F.col("orgid").alias("serverorgid"), "endpoint", "httpmethod", "ts_to_date",
-                      "volume_as_server"))
     avail = availability.select(*keys, "minutes_disponible", "total_minutes", "volume", "disp_dia")
     lat = latency.select(*keys, "qtd", "p95")
     return _side_by_side(keys, [served, avail, lat])

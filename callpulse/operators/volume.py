@@ -40,6 +40,13 @@ def volume_by_org(reports: DataFrame, start=None, end=None, families=("clients",
     return _sum_sides(_both_sides(calls), ("orgid",) + API_DAY)
 
 
+def served_volume(reports: DataFrame, start=None, end=None, families=("clients",)) -> DataFrame:
+    """The served side of ``volume_by_org`` alone: calls per server, API and day."""
+    calls = VOLUME.with_families(families).select(reports, start, end)
+    return (calls.groupBy("serverorgid", "endpoint", "httpmethod", F.col("day").alias("ts_to_date"))
+            .agg(F.count(F.lit(1)).alias("volume_as_server")))
+
+
 def volume_by_family(reports: DataFrame, start=None, end=None, families=TWO_SIDED) -> DataFrame:
     """``volume_by_org`` for each two-sided family on its own rows, with a ``family`` column."""
     calls = VOLUME.with_families(families).select(reports, start, end)
