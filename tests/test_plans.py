@@ -14,7 +14,8 @@ BATCH_JOBS = [
     "ranked_latencies", "report_timeliness", "pairing_counts", "missing_reports", "reconcile_reports",
     "volume_by_family", "availability_by_family", "tail_latency_exact_by_family",
     "latency_percentiles_exact", "tail_latency_approx_clients", "call_matrix", "overload_rate_by_api",
-    "overload_period", "overload_by_minute", "availability_period", "outage_windows", "report_rate_by_org",
+    "overload_period", "overload_by_minute", "availability_period", "outage_windows", "outage_windows_by_family",
+    "outage_impact", "matched_calls", "pairing_audit", "endpoint_templates", "report_rate_weekly", "report_rate_by_org",
     "report_rate_by_api", "report_rate_period", "arrival_compliance", "api_daily_dashboard",
     "institution_daily_summary", "metric_invariants", "null_profile", "duplicate_reports",
     "distinct_reports", "status_distribution", "day_column_check", "reporter_consistency", "affected_days",
