@@ -87,8 +87,8 @@ def _clients_scans(df) -> int:
                if "FileScan parquet" in line and "reports_clients" in line)
 
 
-def test_invariants_read_one_checkpointed_cube(spark, sf0001):
-    """Volumes, valid calls and overload come from a checkpointed cube: fewer scans than direct metrics."""
+def test_invariants_read_one_written_cube(spark, sf0001):
+    """Volumes, valid calls and overload come from one written cube: fewer scans than direct metrics."""
     from pyspark.sql import functions as F
 
     from callpulse.operators import availability, calls, combined, latency, overload, reporting, volume
@@ -98,7 +98,7 @@ def test_invariants_read_one_checkpointed_cube(spark, sf0001):
         availability.availability_daily(reports), latency.tail_latency_exact(reports, ordered=False),
         reporting.report_rate(reports), reports.where(F.col("status") == "UNPAIRED"))
     shared = jobs.metric_invariants(spark, sf0001)
-    assert "ExistingRDD" in plan_text(shared) or "LogicalRDD" in plan_text(shared)
+    assert any("FileScan parquet" in line and "/cubes/" in line for line in plan_text(shared).splitlines())
     assert _clients_scans(shared) < _clients_scans(direct)
 
 
