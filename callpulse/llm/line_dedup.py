@@ -7,13 +7,14 @@ All lines order their shingles by rarity. Two sets of n shingles can only match
 one of their rarest 0.2 n + 1, so lines meet by these prefixes alone; common passages stand at
 the end of the order and bring few lines together. Lengths and the shingle's positions bound
 how much two lines can share, and lines without a possible partner are dropped. Lines that
-meet over several shingles meet once. Their texts are then fetched and compared in full.
+meet over several shingles meet once. Their texts are then fetched and all their shingles compared,
+as 64-bit hashes.
 """
 
 from __future__ import annotations
 
 import itertools
-import re
+from collections import Counter
 from collections.abc import Iterator
 
 import numpy as np
@@ -28,7 +29,6 @@ SHINGLE = 5
 SIMILARITY = (4, 5)  # 0.8 as a fraction, so that bounds are exact
 _RARITY_BITS = 16
 _LINE_FEED = np.arange(256) == 0x0A
-_WORD = re.compile(rb"[^\x20\x09-\x0D]+")
 
 
 def line_shingles(texts: Texts) -> tuple[np.ndarray, ...]:
@@ -140,29 +140,36 @@ def meeting_sets(lines: DataFrame) -> DataFrame:
             .select("token", "set", "size", "position").mapInArrow(meet, "meeting long, set long").distinct())
 
 
-def shingle_set(line: bytes) -> frozenset:
-    words = _WORD.findall(line)
-    return frozenset(tuple(words[k:k + SHINGLE]) for k in range(max(len(words) - SHINGLE + 1, 1)))
-
-
-def later_matches(lines: Iterator[bytes]) -> Iterator[bool]:
-    """Whether each line matches one before it."""
+def later_matches(sets: list[frozenset[int]]) -> Iterator[bool]:
+    """Whether each set matches one before it. Sets are compared if they share one of their rarest shingles here."""
     share, whole = SIMILARITY
-    before: list[frozenset] = []
-    for line in lines:
-        own = shingle_set(line)
+    often = Counter(itertools.chain.from_iterable(sets))
+    before: dict[int, list[frozenset[int]]] = {}
+    for own in sets:
+        prefix = sorted(own, key=lambda x: (often[x], x))[:len(own) - -(-share * len(own) // whole) + 1]
         yield any(whole * min(len(own), len(other)) >= share * max(len(own), len(other))
-                  and (whole + share) * len(own & other) >= share * (len(own) + len(other)) for other in before)
-        before.append(own)
+                  and (whole + share) * len(own & other) >= share * (len(own) + len(other))
+                  for shingle in prefix for other in before.get(shingle, ()))
+        for shingle in prefix:
+            before.setdefault(shingle, []).append(own)
 
 
 def matched_sets(pieces: DataFrame) -> DataFrame:
     """The sets whose first line matches an earlier line, from (meeting, set, first, raw)."""
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        rows = (row for batch in batches for row in zip(*(c.to_pylist() for c in batch.columns)))
-        for _, group in itertools.groupby(rows, key=lambda row: row[0]):
-            sets, lines = itertools.tee(group)
-            found = [s for (_, s, _), later in zip(sets, later_matches(raw for _, _, raw in lines)) if later]
+        def rows() -> Iterator[tuple[int, int, frozenset[int]]]:
+            for batch in batches:
+                meeting, names = batch.column(0).to_pylist(), batch.column(1).to_pylist()
+                for part in slices(batch.column(2)):
+                    hashes, line, *_ = line_shingles(part)
+                    cuts = np.searchsorted(line, np.arange(part.n + 1)).tolist()
+                    hashes = hashes.tolist()
+                    for k in range(part.n):
+                        yield meeting[part.first_row + k], names[part.first_row + k], frozenset(hashes[cuts[k]:cuts[k + 1]])
+
+        for _, group in itertools.groupby(rows(), key=lambda row: row[0]):
+            sets = {name: shingles for _, name, shingles in group}  # in order; repeated rows of the documents bring a line again
+            found = list(itertools.compress(sets, later_matches(list(sets.values()))))
             if found:
                 yield pa.RecordBatch.from_arrays([pa.array(found, pa.int64())], ["set"])
 
@@ -182,11 +189,12 @@ def repeated_lines(docs: DataFrame) -> DataFrame:
     lines = staged(find_lines(keyed))
     place = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "text_key", "line", "start", "end")
     firsts = lines.groupBy("set").agg(F.min(place).alias("first"))
-    wanted = (meeting_sets(lines).join(firsts, "set").groupBy(F.col("first.text_key").alias("text_key"))
+    wanted = (meeting_sets(lines).join(firsts, "set").groupBy(F.col("first.doc_id").alias("first_id"), F.col("first.text_key").alias("first_key"))
               .agg(F.collect_list(F.struct("meeting", "set", "first")).alias("lines")))
     raw = F.expr("substring(encode(text, 'UTF-8'), found.first.start + 1, found.first.end - found.first.start)").alias("raw")
-    pieces = (keyed.select("text_key", "text").join(wanted, "text_key").select("text", F.explode("lines").alias("found"))
-              .select("found.meeting", "found.set", "found.first", raw).dropDuplicates(["meeting", "set"]))
+    # Only the row that holds a set's first line sends its text on, however many copies it has.
+    pieces = (keyed.join(wanted, (F.col("text_key") == F.col("first_key")) & F.col("doc_id").eqNullSafe(F.col("first_id")))
+              .select("text", F.explode("lines").alias("found")).select("found.meeting", "found.set", "found.first", raw))
     decided = firsts.join(matched_sets(pieces).withColumn("matched", F.lit(True)), "set", "left")
     is_first = (F.col("first.doc_id").eqNullSafe(F.col("doc_id")) & (F.col("first.text_key") == F.col("text_key"))
                 & (F.col("first.line") == F.col("line")))
@@ -198,9 +206,11 @@ def with_removed_lines(docs: DataFrame) -> DataFrame:
     """``docs`` with the column ``line dedup``: how many lines hold a word (n_lines), and the numbers of those removed."""
     found = repeated_lines(docs).groupBy("doc_id", "text_key").agg(
         F.size(F.collect_set("line")).alias("n_lines"), F.sort_array(F.collect_set(F.when(F.col("removed"), F.col("line")))).alias("removed"))
-    named = found.select("text_key", F.struct("doc_id", "n_lines", "removed").alias("line dedup"))
-    same = (F.xxhash64(docs["text"]) == named["text_key"]) & docs["doc_id"].eqNullSafe(F.col("line dedup.doc_id"))
-    return docs.join(named, same, "left").drop(named["text_key"])
+    named = found.select(F.col("text_key").alias("line dedup found"), F.struct("doc_id", "n_lines", "removed").alias("line dedup"))
+    # The key is a column of its own, so that the texts are only shuffled where the caller uses them.
+    keyed = docs.withColumn("line dedup key", F.xxhash64("text"))
+    same = (F.col("line dedup key") == F.col("line dedup found")) & docs["doc_id"].eqNullSafe(F.col("line dedup.doc_id"))
+    return keyed.join(named, same, "left").drop("line dedup key", "line dedup found")
 
 
 def drop_repeated_lines(docs: DataFrame) -> DataFrame:

@@ -229,3 +229,12 @@ def test_later_matching_lines_go(spark):
             assert [x for x in r["text"].split("\n") if x.strip()] == kept[r["doc_id"]]
     assert line_dedup.with_removed_lines(docs).count() == len(rows)
     assert line_dedup.drop_repeated_lines(docs.limit(0)).count() == 0
+
+
+def test_later_matches_equal_a_comparison_of_all_pairs():
+    rng = np.random.default_rng(5)
+    common = list(range(40))
+    sets = [frozenset(common[:int(rng.integers(1, 41))] + rng.integers(100, 400, int(rng.integers(0, 9))).tolist()) for _ in range(150)]
+    expected = [any(5 * len(a & b) >= 4 * len(a | b) for b in sets[:k]) for k, a in enumerate(sets)]
+    assert list(line_dedup.later_matches(sets)) == expected
+    assert 0 < sum(expected) < len(sets)
