@@ -11,6 +11,10 @@ Every ``snapshot_every`` batches the current table is also written whole to
 batches after it, so reading does not slow down as the stream runs for months.
 A batch writes only the keys it changed, and reading a few days prunes the
 day folders of both the snapshot and the batches.
+
+Once a snapshot is complete, the folders that the snapshot before it had already
+replaced are deleted, as far as the same run wrote them; a reader that started
+from the earlier snapshot still finds all it needs. Folders of earlier runs stay.
 """
 
 from __future__ import annotations
@@ -21,24 +25,23 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from callpulse.plans.storage import path_exists, remove_own_folder
+
 BATCH = "batch"
 DAY = "ts_to_date"
 SNAPSHOTS = "_snapshot"
 
 
-def _entries(spark: SparkSession, folder: str) -> list[tuple[str, bool]]:
-    """(name, is complete) of the sub-folders of ``folder``, through the cluster's file system."""
-    jvm = spark.sparkContext._jvm
-    path = jvm.org.apache.hadoop.fs.Path(folder)
+def _numbered(spark: SparkSession, folder: str, prefix: str = "") -> list[int]:
+    """The numbers of the sub-folders of ``folder`` named ``prefix`` and a number, in order."""
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(folder)
     fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    if not fs.exists(path):
-        return []
-    out = []
-    for status in fs.listStatus(path):
-        if status.isDirectory():
-            child = status.getPath()
-            out.append((child.getName(), fs.exists(jvm.org.apache.hadoop.fs.Path(child, "_SUCCESS"))))
-    return out
+    names = [status.getPath().getName() for status in fs.listStatus(path)] if fs.exists(path) else []
+    return sorted(int(n.removeprefix(prefix)) for n in names if n.startswith(prefix) and n.removeprefix(prefix).isdigit())
+
+
+def _complete(spark: SparkSession, folder: str) -> bool:
+    return path_exists(spark, posixpath.join(folder, "_SUCCESS"))
 
 
 class UpsertLog:
@@ -46,56 +49,70 @@ class UpsertLog:
         self.path = path
         self.keys = tuple(keys)
         self.snapshot_every = snapshot_every
+        self._written: dict[str, int] = {}  # folders this run made, and their batch
 
     def _batch_path(self, batch_id: int) -> str:
         return posixpath.join(self.path, f"{BATCH}={batch_id:012d}")
 
-    def _write(self, df: DataFrame, path: str) -> None:
+    def _snapshot_path(self, batch_id: int) -> str:
+        return posixpath.join(self.path, SNAPSHOTS, f"{batch_id:012d}")
+
+    def _write(self, df: DataFrame, path: str, batch_id: int) -> None:
         """Replace the folder as a whole (static overwrite, whatever the session's default).
 
         Its ``_SUCCESS`` marker tells readers the folder is complete.
         """
-        writer = df.write.mode("overwrite").option("partitionOverwriteMode", "static")
-        if DAY in df.columns:
-            writer = writer.partitionBy(DAY)
-        writer.parquet(path)
+        if not path_exists(df.sparkSession, path):
+            self._written[path] = batch_id
+        by_day = DAY in df.columns
+        writer = (df.hint("rebalance", DAY) if by_day else df).write.mode("overwrite").option("partitionOverwriteMode", "static")
+        (writer.partitionBy(DAY) if by_day else writer).parquet(path)
 
     def write_batch(self, changed: DataFrame, batch_id: int) -> None:
         """Store a batch's changed rows under its own id, replacing any earlier attempt of it.
 
         On every ``snapshot_every``-th batch the current table is also written whole.
         """
-        self._write(changed, self._batch_path(batch_id))
+        self._write(changed, self._batch_path(batch_id), batch_id)
         if self.snapshot_every and batch_id > 0 and batch_id % self.snapshot_every == 0:
             spark = changed.sparkSession
-            snapshot = self.current(spark, up_to=batch_id)
-            self._write(snapshot, posixpath.join(self.path, SNAPSHOTS, f"{batch_id:012d}"))
+            replaced, _ = self._sources(spark, batch_id)
+            self._write(self.current(spark, up_to=batch_id), self._snapshot_path(batch_id), batch_id)
+            if replaced is not None:
+                self._remove_superseded(spark, replaced)
+
+    def _remove_superseded(self, spark: SparkSession, snapshot: int) -> None:
+        """Delete this run's folders that nobody reading from ``snapshot`` or a later one needs."""
+        kept = self._snapshot_path(snapshot)
+        for path in [p for p, batch_id in self._written.items() if batch_id <= snapshot and p != kept]:
+            remove_own_folder(spark, path)
+            del self._written[path]
 
     def is_empty(self, spark: SparkSession) -> bool:
         return self._sources(spark, None) == (None, [])
 
     def _sources(self, spark: SparkSession, up_to: int | None) -> tuple[int | None, list[int]]:
-        """The newest complete snapshot at or before ``up_to`` and the batch ids after it."""
-        snapshots = [int(name) for name, done in _entries(spark, posixpath.join(self.path, SNAPSHOTS))
-                     if done and name.isdigit() and (up_to is None or int(name) <= up_to)]
-        base = max(snapshots) if snapshots else None
-        batches = []
-        for name, done in _entries(spark, self.path):
-            if done and name.startswith(f"{BATCH}="):
-                b = int(name.split("=", 1)[1])
-                if (base is None or b > base) and (up_to is None or b <= up_to):
-                    batches.append(b)
-        return base, sorted(batches)
-
-    def current(self, spark: SparkSession, days: DataFrame | None = None, up_to: int | None = None) -> DataFrame:
+        """The newest complete snapshot and the complete batches after it.
+
+        With ``up_to``, later batches are left out, and so is the snapshot of that batch
+        itself: a replayed batch writes it anew. Only folders newer than the snapshot are examined.
+        """
+        snapshots = [n for n in _numbered(spark, posixpath.join(self.path, SNAPSHOTS)) if up_to is None or n < up_to]
+        base = next((n for n in reversed(snapshots) if _complete(spark, self._snapshot_path(n))), None)
+        batches = [n for n in _numbered(spark, self.path, f"{BATCH}=")
+                   if (base is None or n > base) and (up_to is None or n <= up_to)]
+        return base, [n for n in batches if _complete(spark, self._batch_path(n))]
+
+    def current(self, spark: SparkSession, touched: DataFrame | None = None, up_to: int | None = None) -> DataFrame:
         """The newest row of every key (NULL keys are keys like any other).
 
-        With ``days`` (a frame with a ``ts_to_date`` column) only those days are read.
+        With ``touched`` (distinct values of some key columns) only their rows are returned,
+        and only the day folders that hold them are read.
         """
         base, batches = self._sources(spark, up_to)
         parts = []
         if base is not None:
-            snap = spark.read.parquet(posixpath.join(self.path, SNAPSHOTS, f"{base:012d}"))
+            snap = spark.read.parquet(self._snapshot_path(base))
             parts.append(snap.withColumn(BATCH, F.lit(base)))
         if batches:
             log = (spark.read.option("basePath", self.path)
@@ -104,13 +121,15 @@ class UpsertLog:
         if not parts:
             raise RuntimeError(f"no batch has been written to {self.path} yet")
         log = reduce(lambda a, b: a.unionByName(b), parts)
-        if days is not None and DAY in log.columns:
-            wanted = [r[DAY] for r in days.select(DAY).distinct().collect()]
+        if touched is not None and DAY in touched.columns:
+            wanted = [r[DAY] for r in touched.select(DAY).distinct().collect()]
             known = [d for d in wanted if d is not None]
             cond = F.col(DAY).isin(*known) if known else F.lit(False)
             if len(known) < len(wanted):
                 cond = cond | F.col(DAY).isNull()
             log = log.where(cond)
+        if touched is not None:
+            log = null_safe_semi_join(log, touched, touched.columns)
         values = [c for c in log.columns if c not in self.keys and c != BATCH]
         latest = (log.groupBy(*self.keys)
                   .agg(F.max_by(F.struct(*values), F.col(BATCH)).alias("v")))

@@ -1,0 +1,52 @@
+"""The streams' result table: replays, snapshots, and how many folders and files it keeps."""
+
+import datetime
+import os
+from glob import glob
+
+from callpulse.streaming.upsert_log import UpsertLog
+
+SCHEMA = "api string, ts_to_date date, calls long"
+DAYS = [datetime.date(2026, 3, 1), datetime.date(2026, 3, 2), None]
+
+
+def changes(spark, batch_id):
+    """Made-up counts: every batch changes one API of each day."""
+    return spark.createDataFrame([(f"a{batch_id % 4}" if batch_id % 4 else None, day, batch_id) for day in DAYS], SCHEMA).repartition(8)
+
+
+def expected(last):
+    newest = {(f"a{b % 4}" if b % 4 else None): b for b in range(last + 1)}
+    return {(api, day, b) for api, b in newest.items() for day in DAYS}
+
+
+def rows(df):
+    return {tuple(r) for r in df.select("api", "ts_to_date", "calls").collect()}
+
+
+def test_folders_and_files_stay_bounded(spark, workdir):
+    log = UpsertLog(workdir, ("api", "ts_to_date"), snapshot_every=3)
+    for batch_id in range(14):
+        log.write_batch(changes(spark, batch_id), batch_id)
+    assert rows(log.current(spark)) == expected(13)
+    assert sorted(os.path.basename(p) for p in glob(f"{workdir}/batch=*")) == [f"batch={b:012d}" for b in (10, 11, 12, 13)]
+    assert len(glob(f"{workdir}/_snapshot/*")) == 2
+    assert all(len(glob(f"{day}/*.parquet")) == 1 for day in glob(f"{workdir}/batch=*/ts_to_date=*"))
+
+
+def test_replayed_batch_writes_its_snapshot_anew(spark, workdir):
+    for batch_id in range(7):
+        UpsertLog(workdir, ("api", "ts_to_date"), snapshot_every=3).write_batch(changes(spark, batch_id), batch_id)
+    restarted = UpsertLog(workdir, ("api", "ts_to_date"), snapshot_every=3)
+    restarted.write_batch(changes(spark, 6), 6)
+    assert rows(restarted.current(spark)) == expected(6)
+    # Folders of earlier runs are not this run's to delete.
+    assert len(glob(f"{workdir}/batch=*")) == 7
+
+
+def test_only_touched_keys_are_read(spark, workdir):
+    log = UpsertLog(workdir, ("api", "ts_to_date"), snapshot_every=3)
+    for batch_id in range(5):
+        log.write_batch(changes(spark, batch_id), batch_id)
+    touched = spark.createDataFrame([(None, DAYS[0]), ("a1", None)], "api string, ts_to_date date")
+    assert rows(log.current(spark, touched)) == {(None, DAYS[0], 4), ("a1", None, 1)}
