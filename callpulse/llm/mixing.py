@@ -1,10 +1,11 @@
 """Mixing sources to target weights by a low-discrepancy schedule.
 
-Training reads a stream of equal blocks of words. Slot i of the stream is the point
-i * golden ratio (modulo 1); cumulative target shares map it to a source, so that every
-stretch of the stream holds each source close to its share. The documents of a source are
-shuffled by hash and laid end to end as blocks, and a source's r-th slot takes its r-th
-block, starting over at the end, at most three times in all.
+Training reads a stream of blocks of words. The documents of a source are shuffled by hash
+and laid end to end, then cut into blocks of one size, smaller for a small source. Slot i of
+the stream is the point i * golden ratio (modulo 1); the numbers of blocks that the sources'
+targets take map it to a source, so that every stretch of the stream holds each source close
+to its share. A source's r-th slot takes its r-th block, starting over at the end, at most
+three times in all.
 
 Running sums and ranks are taken in two steps, within bounded buckets and over the
 buckets' totals, so that a source with a third of all documents is spread like any other.
@@ -20,6 +21,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 BLOCK_WORDS = 256
+LEAST_BLOCKS = 64  # of a source with as many words: a slot more or less then hardly changes its share
 MAX_REPEATS = 3
 WEIGHTS = (1, 2, 3)
 _BUCKET_ROWS = 2_000
@@ -42,17 +44,23 @@ def target_sizes(sizes: Sequence[int], weights: Sequence[float], max_repeats: in
     return targets
 
 
-def schedule(spark, targets: Sequence[float], block_words: int = BLOCK_WORDS) -> DataFrame:
-    """The stream of slots: (slot, source number)."""
-    total = sum(targets)
-    bounds = (np.cumsum(targets)[:-1] / max(total, 1) * 2.0 ** 64).astype(np.uint64) if total else np.zeros(0, np.uint64)
+def cut_blocks(size: int, block_words: int = BLOCK_WORDS) -> tuple[int, int, int]:
+    """How many blocks a source of ``size`` words has, their words, and how many of them, the first ones, have a word more."""
+    count = max(-(-size // min(block_words, max(size // LEAST_BLOCKS, 1))), 1)
+    return count, max(size // count, 1), size % count
+
+
+def schedule(spark, slots: Sequence[float]) -> DataFrame:
+    """The stream of slots: (slot, source number), with about ``slots[k]`` slots for source k."""
+    total = sum(slots)
+    bounds = (np.cumsum(slots)[:-1] / max(total, 1) * 2.0 ** 64).astype(np.uint64) if total else np.zeros(0, np.uint64)
 
     def fill(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             points = batch.column(0).to_numpy().astype(np.uint64) * _GOLDEN
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(np.searchsorted(bounds, points, "right"))], ["slot", "number"])
 
-    return spark.range(int(np.ceil(total / block_words))).mapInArrow(fill, "slot long, number long")
+    return spark.range(int(np.ceil(total))).mapInArrow(fill, "slot long, number long")
 
 
 def ranked_slots(slots: DataFrame) -> DataFrame:
@@ -102,11 +110,15 @@ def mix_sources(docs: DataFrame, weights: Sequence[float] = WEIGHTS, block_words
               .join(totals, ["number", "bucket"]).withColumn("end", F.col("before") + F.col("until"))
               .withColumn("start", F.col("end") - F.col("size")).drop("before", "until"))
 
-    blocks = table.select("number", F.expr(f"(source_size + {block_words - 1}) div {block_words}").alias("n"))
-    uses = (ranked_slots(schedule(spark, targets, block_words)).join(F.broadcast(blocks), "number").where(f"rank < {MAX_REPEATS} * n")
+    cuts = [cut_blocks(n, block_words) for n in sizes]
+    blocks = F.broadcast(spark.createDataFrame([(k, *cut) for k, cut in enumerate(cuts)], "number long, n long, words long, longer long"))
+    slots = schedule(spark, [t * cut[0] / n if n else 0.0 for t, n, cut in zip(targets, sizes, cuts)])
+    uses = (ranked_slots(slots).join(blocks, "number").where(f"rank < {MAX_REPEATS} * n")
             .groupBy("number", F.expr("rank % n").alias("block")).agg(F.count("*").alias("uses")))
-    pieces = placed.withColumn("block", F.explode(F.expr(f"sequence(start div {block_words}, greatest(start, end - 1) div {block_words})")))
-    overlap = F.expr(f"least(end, (block + 1) * {block_words}) - greatest(start, block * {block_words})")
+    block_of = "if({0} < longer * (words + 1), {0} div (words + 1), ({0} - longer) div words)".format
+    pieces = (placed.join(blocks, "number")
+              .withColumn("block", F.explode(F.expr(f"sequence({block_of('start')}, {block_of('greatest(start, end - 1)')})"))))
+    overlap = F.expr("least(end, (block + 1) * words + least(block + 1, longer)) - greatest(start, block * words + least(block, longer))")
     return (pieces.join(uses, ["number", "block"], "left").groupBy("number", "bucket", "place")
             .agg(*(F.first(c).alias(c) for c in ("doc_id", "source", "size", "source_size", "target", "key")),
                  F.coalesce(F.sum(overlap * F.col("uses")), F.lit(0)).cast("long").alias("taken"))

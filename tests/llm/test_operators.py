@@ -179,6 +179,16 @@ def test_mix_comes_near_its_targets(spark):
             assert abs(n - targets[source]) < 600
 
 
+def test_small_sources_get_their_share_of_the_mix(spark):
+    small = {f"s{k:03}": n for k, n in enumerate([60] * 100 + [400] * 20 + [129, 257])}
+    rows = [(k, "w " * 20, s) for s, n in small.items() for k in range(n // 20)] + [(k, "w " * (n % 20), s) for k, (s, n) in enumerate(small.items())]
+    rows += [(k, "w " * 500, "large" + "abc"[k % 3]) for k in range(600)]
+    mixed = mixing.mix_sources(spark.createDataFrame(rows, "doc_id long, text string, source string")).toPandas()
+    assert (mixed.taken <= 3 * mixed["size"]).all()
+    for _, own in mixed.groupby("source"):
+        assert own.taken.sum() == pytest.approx(own.target.iloc[0], rel=0.05)
+
+
 def test_shards_fit_and_split_only_where_needed(docs):
     limit = 1500
     got = sharding.assign_shards(docs, limit)
