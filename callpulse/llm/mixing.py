@@ -52,13 +52,15 @@ def cut_blocks(size: int, block_words: int = BLOCK_WORDS) -> tuple[int, int, int
 
 def schedule(spark, slots: Sequence[float]) -> DataFrame:
     """The stream of slots: (slot, source number), with about ``slots[k]`` slots for source k."""
-    total = sum(slots)
-    bounds = (np.cumsum(slots)[:-1] / max(total, 1) * 2.0 ** 64).astype(np.uint64) if total else np.zeros(0, np.uint64)
+    numbers = np.flatnonzero(slots)  # a last source without slots would have its lower bound at 2**64, which no uint64 holds
+    ends = np.cumsum(np.array(slots, float)[numbers])
+    total = ends[-1] if len(ends) else 0
+    bounds = (ends[:-1] / total * 2.0 ** 64).astype(np.uint64)
 
     def fill(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             points = batch.column(0).to_numpy().astype(np.uint64) * _GOLDEN
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(np.searchsorted(bounds, points, "right"))], ["slot", "number"])
+            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(numbers[np.searchsorted(bounds, points, "right")])], ["slot", "number"])
 
     return spark.range(int(np.ceil(total))).mapInArrow(fill, "slot long, number long")
 

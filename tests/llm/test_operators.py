@@ -189,6 +189,15 @@ def test_small_sources_get_their_share_of_the_mix(spark):
         assert own.taken.sum() == pytest.approx(own.target.iloc[0], rel=0.05)
 
 
+def test_mix_with_a_last_source_without_words(spark):
+    rows = [(k, "w " * 50, "ab"[k % 2]) for k in range(200)] + [(900, None, None), (901, "", None)]
+    mixed = mixing.mix_sources(spark.createDataFrame(rows, "doc_id long, text string, source string")).toPandas()
+    for source in "ab":
+        own = mixed[mixed.source == source]
+        assert own.taken.sum() == pytest.approx(own.target.iloc[0], rel=0.05)
+    assert mixed[mixed.source.isna()].taken.tolist() == [0, 0]
+
+
 def test_shards_fit_and_split_only_where_needed(docs):
     limit = 1500
     got = sharding.assign_shards(docs, limit)
