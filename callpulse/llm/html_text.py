@@ -8,6 +8,9 @@ the host's template. Text in a valid class is part of the template, such as a no
 every article; the slots left between template tokens hold the pages' own text. Of these the
 main text keeps what stands in the article and in no menu, footer, advert or the like.
 
+Pages of a host with the same article count as one page, so copies of an article, however
+many, do not make it a template.
+
 Occurrence vectors are compared by a hash that is summed up by exclusive or, so a host of
 any size is aggregated in parts, and no task sees more than one page at a time.
 """
@@ -19,6 +22,7 @@ import itertools
 import re
 from collections.abc import Iterator
 
+import numpy as np
 import pyarrow as pa
 import xxhash
 from pyspark.sql import DataFrame
@@ -40,6 +44,7 @@ _LEFT_OUT_NAMES = frozenset(
     "ad ads advert adverts advertisement advertising banner breadcrumb breadcrumbs comment comments cookie cookies footer header menu "
     "nav navbar navigation newsletter notice popup promo related share sidebar social sponsored subscribe".split())
 _WORD = re.compile(r"[A-Za-z]+")
+_COUNTED = np.dtype([("token", "<i8"), ("parent", "<i8"), ("n", "<i4"), ("is_text", "?")])
 
 
 def tokens(page: str) -> Iterator[tuple[str, str, str, bool, bool]]:
@@ -103,16 +108,26 @@ def host_of(url="url"):
 def template_texts(pages: DataFrame, min_pages: int = MIN_PAGES) -> DataFrame:
     """(host, token) for every text that belongs to its host's template."""
 
-    def occurrences(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def count_tokens(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            sums: dict[tuple[str, int, bool], list[int]] = {}
-            for host, page in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
+            articles, counted = [], []
+            for page in batch.column(1).to_pylist():
+                parts = list(blocks(page or ""))
                 counts: dict[tuple[int, bool], list[int]] = {}
-                for kind, value, path, *_ in blocks(page or ""):
+                for kind, value, path, *_ in parts:
                     token = _text_hash(path, value) if kind == "text" else xxhash.xxh64_intdigest(f"{kind} {value} {path}") - (1 << 63)
                     counts.setdefault((token, kind == "text"), [0, xxhash.xxh64_intdigest(path) - (1 << 63)])[0] += 1
-                number = xxhash.xxh64_intdigest(page or "")
-                for (token, is_text), (n, parent) in counts.items():
+                articles.append(xxhash.xxh64_intdigest(_own_text(parts, frozenset())) - (1 << 63))
+                counted.append(np.array([(token, parent, n, is_text) for (token, is_text), (n, parent) in counts.items()], _COUNTED).tobytes())
+            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(articles, pa.int64()), pa.array(counted, pa.binary())],
+                                             ["host", "article", "counted"])
+
+    def occurrences(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            sums: dict[tuple[str, int, bool], list[int]] = {}
+            for host, article, counted in zip(*(column.to_pylist() for column in batch.columns)):
+                number = article + (1 << 63)
+                for token, parent, n, is_text in np.frombuffer(counted, _COUNTED).tolist():
                     own = sums.setdefault((host, token, is_text), [0, 0, parent, parent])
                     own[0] += 1
                     own[1] ^= xxhash.xxh64_intdigest(n.to_bytes(8, "little"), number)
@@ -125,6 +140,8 @@ def template_texts(pages: DataFrame, min_pages: int = MIN_PAGES) -> DataFrame:
                 ["host", "token", "is_text", "pages", "vector", "low", "high"])
 
     found = (pages.select(host_of().alias("host"), "html")
+             .mapInArrow(count_tokens, "host string, article long, counted binary")
+             .groupBy("host", "article").agg(F.min("counted").alias("counted"))
              .mapInArrow(occurrences, "host string, token long, is_text boolean, pages long, vector long, low long, high long")
              .groupBy("host", "token", "is_text")
              .agg(F.sum("pages").alias("pages"), F.bit_xor(F.col("vector").bitwiseXOR(F.lit(-1 << 63))).alias("vector"),
@@ -137,7 +154,10 @@ def template_texts(pages: DataFrame, min_pages: int = MIN_PAGES) -> DataFrame:
 
 def main_text(page: str, template: frozenset[int]) -> str:
     """The page's own text in its article (or, without one, in its body), blocks joined by one blank."""
-    parts = list(blocks(page))
+    return _own_text(list(blocks(page)), template)
+
+
+def _own_text(parts: list[tuple[str, str, str, bool, bool]], template: frozenset[int]) -> str:
     whole = not any(article for *_, article, _ in parts)
     return " ".join(value for kind, value, path, article, out in parts
                     if kind == "text" and not out and (article or whole) and not (template and _text_hash(path, value) in template))

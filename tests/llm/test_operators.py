@@ -229,6 +229,17 @@ def test_main_text_drops_template_and_chrome(spark):
     assert [got[k] for k in (3, 90, 91, 92)] == ["On 3 Own & text 3. More3", "", "", "a < b"]
 
 
+def test_copies_of_an_article_are_no_template(spark):
+    page = "<html><body><p>Stand {2}</p><article><h1 id=post-{0}>On {0}</h1><p>Own text {0}.</p><div>Thanks for reading</div></article></body></html>"
+    copies = [("copies.example", 1, 0)] * 8 + [("mixed.example", 1, k) for k in range(9)] + [("mixed.example", 2, 0)] * 10
+    rows = [(k, f"http://{host}/{k}", page.format(n, host, stand)) for k, (host, n, stand) in enumerate(copies)]
+    rows += [(100 + k, f"http://mixed.example/{k}", page.format(k, "", 0)) for k in range(3, 12)]
+    got = {r["page_id"]: r["text"] for r in html_text.extract_main_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
+    assert {got[k] for k in range(8)} == {"On 1 Own text 1. Thanks for reading"}
+    assert [{got[k] for k in part} for part in (range(8, 17), range(17, 27))] == [{"On 1 Own text 1."}, {"On 2 Own text 2."}]
+    assert got[105] == "On 5 Own text 5."
+
+
 def test_later_matching_lines_go(spark):
     words = [f"w{k}" for k in range(60)]
     near = words[:30] + ["changed"] + words[31:]
