@@ -36,22 +36,50 @@ BROADCAST_TOKENS = 1_000_000
 
 _TOKEN = re.compile(r"<!--.*?(?:-->|$)|<(script|style|noscript|template|svg|iframe|textarea|title)\b[^>]*>.*?(?:</\1\s*>|$)"
                     r"|<(/?)([a-z][a-z0-9-]*)((?:\"[^\"]*\"|'[^']*'|[^>\"'])*)>|<[!?/][^>]*>|[^<]+|<", re.S | re.I)
-_NAMED = re.compile(r"\b(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.I)
+_NAMED = re.compile(r"(?<![\w:.-])(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.I)
 _VOID = frozenset("area base br col embed hr img input link meta source track wbr".split())
 _INLINE = frozenset("a abbr b bdi bdo cite code del dfn em font i ins kbd mark q s samp small span strong sub sup time tt u var wbr".split())
 _LEFT_OUT = frozenset("head nav menu header footer aside form button select option dialog".split())
+# Whole class names, ids and roles: "no-sidebar" or "has-comments" says nothing against an element.
 _LEFT_OUT_NAMES = frozenset(
     "ad ads advert adverts advertisement advertising banner breadcrumb breadcrumbs comment comments cookie cookies footer header menu "
-    "nav navbar navigation newsletter notice popup promo related share sidebar social sponsored subscribe".split())
-_WORD = re.compile(r"[A-Za-z]+")
+    "nav navbar navigation newsletter notice popup promo related share sidebar social sponsored subscribe "
+    "ad-banner ad-slot comment-list comments-area cookie-banner cookie-notice main-menu main-nav nav-menu related-posts share-buttons "
+    "site-footer site-header site-nav social-share".split())
+_NEVER_LEFT_OUT = frozenset("html body main article".split())
+_ARTICLE_NAMES = frozenset("main main-content".split())
+
+# Start tags that end open elements whose end tag HTML lets authors omit: (what they end, what they don't reach out of).
+_ENDS_P = frozenset("p"), frozenset("table td th caption button object".split())
+_ENDS = {name: [_ENDS_P] for name in (
+    "address article aside blockquote center dd details dialog dir div dl dt fieldset figcaption figure footer form h1 h2 h3 h4 h5 h6 header "
+    "hgroup hr li main menu nav ol p pre search section summary table ul").split()}
+for _names, _ended, _within in (("li", "li", "ul ol menu table"), ("dt dd", "dt dd", "dl table"), ("td th", "td th", "table"), ("tr", "tr td th", "table"),
+                                ("thead tbody tfoot", "caption colgroup thead tbody tfoot tr td th", "table")):
+    for _name in _names.split():
+        _ENDS[_name] = [(frozenset(_ended.split()), frozenset(_within.split())), *_ENDS.get(_name, [])]
 _COUNTED = np.dtype([("token", "<i8"), ("parent", "<i8"), ("n", "<i4"), ("is_text", "?")])
 
 
+def _end_open(stack: list[tuple[str, str, bool, bool]], name: str) -> None:
+    """Drop the open elements that a start tag ends."""
+    for ended, within in _ENDS[name]:
+        keep = len(stack)
+        for k in range(len(stack) - 1, 0, -1):
+            if stack[k][0] in within:
+                break
+            if stack[k][0] in ended:
+                keep = k
+        del stack[keep:]
+
+
 def tokens(page: str) -> Iterator[tuple[str, str, str, bool, bool]]:
     """(kind, value, enclosing elements, in the article, left out) of each tag and text; kinds: open, close, break and text."""
     stack: list[tuple[str, str, bool, bool]] = [("", "", False, False)]
     for m in _TOKEN.finditer(page):
         name = (m[3] or "").lower()
+        if name in _ENDS and not m[2]:
+            _end_open(stack, name)
         _, path, article, out = stack[-1]
         if not name:
             if m[0][0] != "<" or m[0] == "<":
@@ -67,9 +95,9 @@ def tokens(page: str) -> Iterator[tuple[str, str, str, bool, bool]]:
             yield ("inline" if name in _INLINE else "close"), name, path, article, out
         else:
             named = " ".join("".join(x) for x in _NAMED.findall(m[4]))
-            words = {w.lower() for w in _WORD.findall(named)}
-            out = out or name in _LEFT_OUT or bool(words & _LEFT_OUT_NAMES)
-            article = article or name in ("article", "main") or "main" in words
+            names = set(named.lower().split())
+            out = out or name in _LEFT_OUT or (name not in _NEVER_LEFT_OUT and not names.isdisjoint(_LEFT_OUT_NAMES))
+            article = article or name in ("article", "main") or not names.isdisjoint(_ARTICLE_NAMES)
             # Inline tags and paragraphs are often left open, so they don't deepen the path.
             path = path if name in _INLINE or name in ("p", "li") else f"{path}/{name} {named}"
             stack.append((name, path, article, out))

@@ -229,6 +229,21 @@ def test_main_text_drops_template_and_chrome(spark):
     assert [got[k] for k in (3, 90, 91, 92)] == ["On 3 Own & text 3. More3", "", "", "a < b"]
 
 
+@pytest.mark.parametrize("page, text", [
+    ("<body class='no-sidebar'><p>Own", "Own"),
+    ("<body class=sidebar><article class='post has-comments share'><p>Own</article>", "Own"),
+    ("<div data-role=footer>Own</div><div role=menu>Home</div>", "Own"),
+    ("<div class='main-nav'>Home</div><div>Own</div>", "Own"),
+    ("<div><p class=ad>Buy<p>Own<p class=ad><b>Buy<div>text</div></div>", "Own text"),
+    ("<p class=ad>Buy<hr>Own", "Own"),
+    ("<ul><li class=share>Share<ul><li>it</ul><li>Own<li class='x ad'><p>Buy</ul>text", "Own text"),
+    ("<dl><dt class=ad>Buy<dd>Own</dl><table><tr class=ad><td>Buy<tr><td class=ad>Buy<td>text</table>", "Own text"),
+    ("<table class=ad><tr><td><p>Buy<table><tr><td>it</table>now</table>Own", "Own"),
+])
+def test_only_whole_names_and_open_elements_leave_text_out(page, text):
+    assert html_text.main_text(page, frozenset()) == text
+
+
 def test_copies_of_an_article_are_no_template(spark):
     page = "<html><body><p>Stand {2}</p><article><h1 id=post-{0}>On {0}</h1><p>Own text {0}.</p><div>Thanks for reading</div></article></body></html>"
     copies = [("copies.example", 1, 0)] * 8 + [("mixed.example", 1, k) for k in range(9)] + [("mixed.example", 2, 0)] * 10
