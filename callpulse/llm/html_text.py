@@ -3,10 +3,9 @@
 Every block tag (with its place among the open elements) and every block of text is a token. Tokens
 that occur equally often on every page of a host, that is, share one occurrence vector,
 form an equivalence class. A class is valid if it holds markup, spans enough pages and its
-tokens always stand in one enclosing element; nested by these elements, the valid classes are
-the host's template. Text in a valid class is part of the template, such as a notice under
-every article; the slots left between template tokens hold the pages' own text. Of these the
-main text keeps what stands in the article and in no menu, footer, advert or the like.
+tokens always stand in one enclosing element. Text in a valid class is part of the host's
+template, such as a notice under every article. Of the other text the main text keeps what
+stands in the article and in no menu, footer, advert or the like, told by tags and names.
 
 Pages of a host with the same article count as one page, so copies of an article, however
 many, do not make it a template.
