@@ -148,3 +148,19 @@ def slices(column: pa.Array | pa.ChunkedArray, limit: int = SLICE_BYTES) -> Iter
         last = max(first + 1, int(np.searchsorted(offsets, offsets[first] + limit, "right")) - 1)
         yield Texts(data[offsets[first]:offsets[last]], offsets[first:last + 1] - offsets[first], first)
         first = last
+
+
+def pieces(texts: Texts, word_bytes: np.ndarray, limit: int = SLICE_BYTES) -> Iterator[tuple[Texts, int]]:
+    """The slice itself or, if it is one very long text, cuts of it between words; with the number of each one's first text."""
+    if texts.n > 1 or len(texts.data) <= 2 * limit:
+        yield texts, 0
+        return
+    at, size = 0, len(texts.data)
+    while at < size:
+        end = at + limit
+        while end < size and word_bytes[texts.data[end - 1]]:
+            gap = np.flatnonzero(~word_bytes[texts.data[end:end + limit]])
+            end = end + int(gap[0]) + 1 if len(gap) else end + limit
+        end = min(end, size)
+        yield Texts(texts.data[at:end], np.array([0, end - at])), 0
+        at = end
