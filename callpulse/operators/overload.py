@@ -10,11 +10,13 @@ from callpulse.functions.populations import OVERLOAD, TWO_SIDED
 from callpulse.schemas import FAMILIES
 
 
+def with_share(volumes: DataFrame) -> DataFrame:
+    return volumes.withColumn("percentual_529", F.col("volume_529") / F.col("volume_total"))
+
+
 def _overload_counts(calls: DataFrame, keys) -> DataFrame:
-    return (calls.groupBy(*keys)
-            .agg(F.count_if(rules.is_overload_code()).alias("volume_529"),
-                 F.count(F.lit(1)).alias("volume_total"))
-            .withColumn("percentual_529", F.col("volume_529") / F.col("volume_total")))
+    return with_share(calls.groupBy(*keys).agg(F.count_if(rules.is_overload_code()).alias("volume_529"),
+                                               F.count(F.lit(1)).alias("volume_total")))
 
 
 def overload_rate(reports: DataFrame, start=None, end=None, ordered: bool = True,

@@ -24,10 +24,17 @@ def _both_sides(calls: DataFrame, extra=()) -> DataFrame:
     return calls.select(F.inline(F.array(side("serverorgid", 1), side("clientorgid", 0))))
 
 
+def with_total(volumes: DataFrame) -> DataFrame:
+    return volumes.withColumn("volume_total", F.col("volume_as_server") + F.col("volume_as_client"))
+
+
+def without_clients(volumes: DataFrame) -> DataFrame:
+    """Nobody is a client of open data."""
+    return volumes.withColumn("volume_as_client", F.lit(0).cast("int"))
+
+
 def _sum_sides(sides: DataFrame, keys) -> DataFrame:
-    return (sides.groupBy(*keys)
-            .agg(F.sum("s").alias("volume_as_server"), F.sum("c").alias("volume_as_client"))
-            .withColumn("volume_total", F.col("volume_as_server") + F.col("volume_as_client")))
+    return with_total(sides.groupBy(*keys).agg(F.sum("s").alias("volume_as_server"), F.sum("c").alias("volume_as_client")))
 
 
 def volume_by_org(reports: DataFrame, start=None, end=None, families=("clients",)) -> DataFrame:
@@ -60,7 +67,5 @@ def volume_opendata(reports: DataFrame, start=None, end=None) -> DataFrame:
     volume_as_client (the int constant 0).
     """
     calls = VOLUME_OPENDATA.select(reports, start, end)
-    return (calls.groupBy(F.col("serverorgid").alias("orgid"), "endpoint", "httpmethod",
-                          F.col("day").alias("ts_to_date"))
-            .agg(F.count(F.lit(1)).alias("volume_as_server"))
-            .withColumn("volume_as_client", F.lit(0).cast("int")))
+    return without_clients(calls.groupBy(F.col("serverorgid").alias("orgid"), "endpoint", "httpmethod", F.col("day").alias("ts_to_date"))
+                           .agg(F.count(F.lit(1)).alias("volume_as_server")))

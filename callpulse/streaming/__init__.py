@@ -2,8 +2,7 @@
 
 Late reports are the norm here (some arrive more than a week after the call),
 so no watermark is used: every report, however late, updates its day. Each
-stream keeps a mergeable partial aggregate in Spark's state store and writes
-the keys a micro-batch changed to an upsert log; reading the log's latest row
-per key and finishing it gives the same result as the batch metric.
+stream keeps running totals in Spark's state store. The totals are read from
+there as a table, and the days that changed replace their old rows in the
+result table.
 """
-
