@@ -103,13 +103,12 @@ def day_in_range(day: Column | str, start=None, end=None) -> Column:
 
 
 def is_positive_latency(col: str = "processtimespan") -> Column:
-    """A measured, positive latency: NULL fails, and so do NaN and infinity.
+    """A measured, positive latency: NULL fails, and so do NaN, infinity and 2**63 or more.
 
-    A non-finite value has no whole number of milliseconds; counting it would
-    make the rank meaningless (and casting it would fail), so it is no measurement.
+    Such a value has no whole number of milliseconds that a long can hold, so it is no measurement.
     """
     v = F.col(col)
-    return (v > 0) & (v < F.lit(float("inf")))
+    return (v > 0) & (v < F.lit(float(1 << 63)))
 
 
 def latency_ms(col: str = "processtimespan") -> Column:
@@ -117,6 +116,11 @@ def latency_ms(col: str = "processtimespan") -> Column:
     return F.round(F.col(col)).cast("long")
 
 
+def whole_ms_int(latency: Column) -> Column:
+    """A latency of whole milliseconds as an int; longer ones than an int can tell (24 days) give its largest."""
+    return F.least(latency, F.lit((1 << 31) - 1).cast("long")).cast("int")
+
+
 QUANTILE_PARTS = 10 ** 8  # keeps n * parts within a long for groups of up to 90 billion calls
 
 

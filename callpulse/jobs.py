@@ -15,8 +15,8 @@ from pyspark.sql import functions as F
 
 from callpulse.functions import rules
 from callpulse.functions.populations import REPORTING
-from callpulse.operators import (availability, calls, combined, endpoints, latency, matching, overload, quality,
-                                 reporting, unify, volume)
+from callpulse.operators import (availability, calls, combined, endpoints, failures, latency, latency_history, matching, maturity,
+                                 overload, partners, quality, reporting, retries, unify, volume)
 from callpulse.schemas import FAMILIES, TWO_SIDED_FAMILIES
 from callpulse.sources.reports import ReportTables
 
@@ -205,6 +205,44 @@ def outage_impact(spark, tables_dir, start=None, end=None) -> DataFrame:
     return availability.outage_impact(load(spark, tables_dir, TWO_SIDED_FAMILIES), start, end)
 
 
+def simultaneous_outages(spark, tables_dir, start=None, end=None) -> DataFrame:
+    return availability.simultaneous_outages(load(spark, tables_dir, TWO_SIDED_FAMILIES), start, end)
+
+
+def retry_bursts(spark, tables_dir) -> DataFrame:
+    return retries.retry_bursts(load(spark, tables_dir, TWO_SIDED_FAMILIES))
+
+
+def latency_shifts(spark, tables_dir, start=None, end=None) -> DataFrame:
+    return latency_history.latency_shifts(load(spark, tables_dir, CLIENTS), start, end)
+
+
+def latency_over_range(spark, tables_dir, start=None, end=None) -> DataFrame:
+    """Stores a summary of every day and API, and answers the range from these."""
+    from callpulse.plans.storage import read_table, replace_days
+    from callpulse.session import shared_path
+    path = shared_path(spark, "latency_summaries", uuid.uuid4().hex, per_application=True)
+    summaries = latency_history.latency_summaries(load(spark, tables_dir, OPENDATA))
+    replace_days(summaries, path)
+    return latency_history.latency_over_range(read_table(spark, path, summaries.schema), start, end)
+
+
+def error_share_shifts(spark, tables_dir) -> DataFrame:
+    return failures.error_share_shifts(status_code_counts(spark, tables_dir))
+
+
+def valid_calls_totals(spark, tables_dir, start=None, end=None) -> DataFrame:
+    return calls.valid_calls_totals(valid_calls(spark, tables_dir, start, end))
+
+
+def partner_changes(spark, tables_dir, before=("2026-03-01", "2026-03-21"), after=("2026-03-22", "2026-04-11")) -> DataFrame:
+    return partners.partner_changes(load(spark, tables_dir, CLIENTS), before, after)
+
+
+def report_maturity(spark, tables_dir, start="2026-03-01", today="2026-04-11") -> DataFrame:
+    return maturity.report_maturity(load(spark, tables_dir, REPORTING_FAMILIES), start, today)
+
+
 def report_rate_by_org(spark, tables_dir, start=None, end=None) -> DataFrame:
     return reporting.report_rate_by_org(report_rate(spark, tables_dir, start, end))
 
@@ -382,3 +420,14 @@ def ingest_reports(spark, tables_dir) -> DataFrame:
     from callpulse.session import location_tag, shared_path
     warehouse = shared_path(spark, "ingested", location_tag(tables_dir), per_application=True)
     return ingest(spark, tables_dir, warehouse)
+
+
+def reports_by_server(spark, tables_dir) -> DataFrame:
+    """Store the reports by server and API, then compute daily availability from there without a shuffle."""
+    from callpulse.plans.by_server import store_by_server
+    from callpulse.session import shared_path
+    run = uuid.uuid4().hex
+    folder = shared_path(spark, "by_server", run, per_application=True)
+    names = store_by_server(spark, ReportTables.from_dir(spark, tables_dir), folder, f"by_server_{run}")
+    stored = ReportTables.from_locations(spark, {"clients": names["clients"]}, fmt="table")
+    return availability.availability_daily(unify.unify_reports(stored))

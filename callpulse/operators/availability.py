@@ -137,3 +137,19 @@ def outage_impact(reports: DataFrame, start=None, end=None, threshold: float = 0
         same = same & F.col(k).eqNullSafe(F.col(f"down_{k}"))
     return (callers.join(down, same).groupBy(*keys, "window_start", "window_end", "clientorgid")
             .agg(F.sum("calls").alias("calls"), F.sum(F.col("calls") - F.col("successes")).alias("failures")))
+
+
+def simultaneous_outages(reports: DataFrame, start=None, end=None, threshold: float = 0.95, families=TWO_SIDED) -> DataFrame:
+    """Periods in which exactly the same two or more institutions were down, whichever of their APIs failed.
+
+    Institutions meet by minute, not by comparing outages with one another. Minutes with the same
+    set of institutions form runs, found as islands; these are spread over tasks by the set.
+    """
+    down = (_down_minutes(_timed_calls(reports, start, end, families), ("family",) + API, threshold)
+            .where(F.col("serverorgid").isNotNull()).select("serverorgid", "minute").distinct())
+    minutes = (down.groupBy("minute").agg(F.sort_array(F.collect_list("serverorgid")).alias("institutions"))
+               .where(F.size("institutions") > 1))
+    run = rules.minute_index(F.col("minute")) - F.row_number().over(Window.partitionBy("institutions").orderBy("minute"))
+    return (minutes.withColumn("run", run).groupBy("institutions", "run")
+            .agg(F.min("minute").alias("period_start"), F.max("minute").alias("period_end"), F.count(F.lit(1)).alias("minutes"))
+            .select("period_start", "period_end", "minutes", F.size("institutions").cast("long").alias("institution_count"), "institutions"))

@@ -34,6 +34,28 @@ def status_code_counts(reports: DataFrame, start=None, end=None, families=FAMILI
             .agg(F.count(F.lit(1)).alias("status_count")))
 
 
+#: What the rows of each level of ``valid_calls_totals`` are grouped by.
+LEVELS = {"all": (), "day": ("ts_to_date",), "server": ("ts_to_date", "serverorgid"), "client": ("ts_to_date", "clientorgid"),
+          "api": ("ts_to_date", "endpoint", "httpmethod")}
+
+
+def valid_calls_totals(valid: DataFrame) -> DataFrame:
+    """``valid_calls`` rows summed at every level of a report in one pass, with the institutions behind each sum.
+
+    ``level`` tells a total from a group whose key is NULL. Institutions are counted once per row,
+    so their numbers do not add up across groups.
+    """
+    keys = ("ts_to_date", "serverorgid", "clientorgid", "endpoint", "httpmethod")
+    rows = valid.withColumns({"server": F.col("serverorgid"), "client": F.col("clientorgid")})
+    # One bit for each key, the first key's the highest, is set where a level does not group by it.
+    left_out = {level: sum(1 << k for k, key in enumerate(reversed(keys)) if key not in by) for level, by in LEVELS.items()}
+    level = F.element_at(F.create_map(*[F.lit(x) for level, bits in left_out.items() for x in (bits, level)]), F.grouping_id().cast("int"))
+    return (rows.groupingSets([[F.col(c) for c in by] for by in LEVELS.values()], *keys)
+            .agg(level.alias("level"), F.sum("total_requisicoes").alias("total_requisicoes"), F.sum("requisicoes_validas").alias("requisicoes_validas"),
+                 F.count_distinct("server").alias("servers"), F.count_distinct("client").alias("clients"))
+            .select("level", *keys, "total_requisicoes", "requisicoes_validas", "servers", "clients"))
+
+
 def call_matrix(valid: DataFrame) -> DataFrame:
     """Who calls whom: ``valid_calls`` rows summed over APIs per day and institution pair."""
     return (valid.groupBy("ts_to_date", "serverorgid", "clientorgid")

@@ -136,7 +136,7 @@ def nearest_rank_latency(histogram: DataFrame, p: float = 0.95, keys=GROUP) -> D
     """
     cum = cumulative(histogram, keys).withColumn("k", rules.nearest_rank(F.col("total"), p))
     hit = cum.where((F.col("upto") - F.col("calls") < F.col("k")) & (F.col("k") <= F.col("upto")))
-    return hit.select(*keys, F.col("total").alias("requests_count"), F.col("latency").cast("int").alias("p95_ms"))
+    return hit.select(*keys, F.col("total").alias("requests_count"), rules.whole_ms_int(F.col("latency")).alias("p95_ms"))
 
 
 def _approx(calls: DataFrame, p: float, accuracy: int, method: str) -> DataFrame:
@@ -158,7 +158,7 @@ def _approx(calls: DataFrame, p: float, accuracy: int, method: str) -> DataFrame
     return (calls.groupBy(*GROUP)
             .agg(F.count(F.lit(1)).alias("requests_count"),
                  F.percentile_approx("processtimespan", p, accuracy).alias("q"))
-            .withColumn("p95_ms", F.round("q").cast("int"))
+            .withColumn("p95_ms", rules.whole_ms_int(F.round("q")))
             .drop("q"))
 
 

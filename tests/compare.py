@@ -33,6 +33,8 @@ def _norm(v):
         return v.isoformat(sep=" ")
     if isinstance(v, dt.date):
         return v.isoformat()
+    if isinstance(v, list):
+        return tuple(map(_norm, v))
     return v
 
 

@@ -19,7 +19,8 @@ BATCH_JOBS = [
     "report_rate_by_api", "report_rate_period", "arrival_compliance", "api_daily_dashboard",
     "institution_daily_summary", "metric_invariants", "null_profile", "duplicate_reports",
     "distinct_reports", "status_distribution", "day_column_check", "reporter_consistency", "affected_days",
-    "overload_rate_by_family", "report_rate_by_family",
+    "overload_rate_by_family", "report_rate_by_family", "simultaneous_outages", "retry_bursts", "latency_shifts",
+    "latency_over_range", "error_share_shifts", "valid_calls_totals", "partner_changes", "report_maturity", "reports_by_server",
 ]
 
 RANGED = ["volume_by_org", "valid_calls", "overload_rate", "availability_daily", "tail_latency_exact",
