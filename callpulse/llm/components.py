@@ -27,6 +27,19 @@ def staged(df: DataFrame) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def likely_among(rows: DataFrame, key: str, wanted: DataFrame, bits: int = 26) -> DataFrame:
+    """The ``rows`` whose 64-bit hash ``key`` may occur in the column ``key`` of ``wanted``; none that does goes missing.
+
+    A bitmap travels to the rows, of ``2**bits`` bits at most (8 MB) however many hashes are wanted.
+    Other rows pass by chance, more of them the fuller it is, so a join must still decide.
+    """
+    word = f"shiftrightunsigned(`{key}`, {70 - bits})"
+    bit = f"shiftleft(1L, CAST(shiftrightunsigned(`{key}`, {64 - bits}) & 63 AS INT))"
+    bitmap = wanted.groupBy(F.expr(word).alias("bitmap word")).agg(F.expr(f"bit_or({bit})").alias("bitmap bits"))
+    return (rows.join(F.broadcast(bitmap), F.expr(f"{word} = `bitmap word`"))
+            .where(f"`bitmap bits` & {bit} != 0").select(*(F.col(f"`{c}`") for c in rows.columns)))
+
+
 def roots_of(n: int, left: np.ndarray, right: np.ndarray) -> np.ndarray:
     """The smallest reachable number for each of ``n`` nodes linked pairwise, within one task's memory."""
     root = np.arange(n)

@@ -22,7 +22,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from callpulse.llm.components import staged
+from callpulse.llm.components import likely_among, staged
 from callpulse.llm.textbatch import BLANK_SEPARATED, PrefixHash, Texts, mix, slices, small_batches
 
 SHINGLE = 5
@@ -189,12 +189,14 @@ def repeated_lines(docs: DataFrame) -> DataFrame:
     lines = staged(find_lines(keyed))
     place = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "text_key", "line", "start", "end")
     firsts = lines.groupBy("set").agg(F.min(place).alias("first"))
-    wanted = (meeting_sets(lines).join(firsts, "set").groupBy(F.col("first.doc_id").alias("first_id"), F.col("first.text_key").alias("first_key"))
-              .agg(F.collect_list(F.struct("meeting", "set", "first")).alias("lines")))
-    raw = F.expr("substring(encode(text, 'UTF-8'), found.first.start + 1, found.first.end - found.first.start)").alias("raw")
-    # Only the row that holds a set's first line sends its text on, however many copies it has.
-    pieces = (keyed.join(wanted, (F.col("text_key") == F.col("first_key")) & F.col("doc_id").eqNullSafe(F.col("first_id")))
-              .select("text", F.explode("lines").alias("found")).select("found.meeting", "found.set", "found.first", raw))
+    wanted = staged(meeting_sets(lines).join(firsts, "set").select("meeting", "set", "first", F.col("first.text_key").alias("text_key"),
+                                                                   F.xxhash64("first.text_key", "first.line").alias("line_key")))
+    # Of all texts only the lines to compare are shuffled, and of a set's copies only the first line.
+    holding = likely_among(keyed.where("text IS NOT NULL"), "text_key", wanted)
+    cut = holding.select("doc_id", "text_key", F.posexplode(F.split("text", "\n", -1)).alias("line", "raw"))
+    cut = likely_among(cut.withColumn("line_key", F.xxhash64("text_key", "line")), "line_key", wanted)
+    pieces = wanted.drop("text_key").join(cut, "line_key").where(
+        F.col("first.doc_id").eqNullSafe(F.col("doc_id")) & (F.col("first.text_key") == F.col("text_key")) & (F.col("first.line") == F.col("line")))
     decided = firsts.join(matched_sets(pieces).withColumn("matched", F.lit(True)), "set", "left")
     is_first = (F.col("first.doc_id").eqNullSafe(F.col("doc_id")) & (F.col("first.text_key") == F.col("text_key"))
                 & (F.col("first.line") == F.col("line")))
