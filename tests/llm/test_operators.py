@@ -239,9 +239,12 @@ def test_main_text_drops_template_and_chrome(spark):
     ("<ul><li class=share>Share<ul><li>it</ul><li>Own<li class='x ad'><p>Buy</ul>text", "Own text"),
     ("<dl><dt class=ad>Buy<dd>Own</dl><table><tr class=ad><td>Buy<tr><td class=ad>Buy<td>text</table>", "Own text"),
     ("<table class=ad><tr><td><p>Buy<table><tr><td>it</table>now</table>Own", "Own"),
+    ("<html><head><title>T</title><body><p>Own text</p></body></html>", "Own text"),
+    ("<head><meta charset=utf-8><link rel=x href=y>Own <b>text", "Own text"),
+    ("<div class=advertisement-box>Buy</div><p>Own</p><div id=user-comments>Nice</div><div class='wp-block-newsletter x'>Mail</div>", "Own"),
 ])
 def test_only_whole_names_and_open_elements_leave_text_out(page, text):
-    assert html_text.main_text(page, frozenset()) == text
+    assert html_text.main_text(page) == text
 
 
 def test_copies_of_an_article_are_no_template(spark):
@@ -283,3 +286,31 @@ def test_later_matches_equal_a_comparison_of_all_pairs():
     expected = [any(5 * len(a & b) >= 4 * len(a | b) for b in sets[:k]) for k, a in enumerate(sets)]
     assert list(line_dedup.later_matches(sets)) == expected
     assert 0 < sum(expected) < len(sets)
+
+
+@pytest.mark.parametrize("broadcast", [10 ** 6, 0])
+def test_slots_of_the_element_that_holds_the_articles(spark, monkeypatch, broadcast):
+    """Made-up pages without telling tags or names: only the template shows where the articles stand."""
+    monkeypatch.setattr(html_text, "BROADCAST_TOKENS", broadcast)
+    monkeypatch.setattr(html_text, "GROUP_PAGES", 5)
+    page = ("<html><body><div class=k1><p>Offer {0} today</p></div><div class=k2><h2>On {0}</h2><p>{1}</p><p>Written by staff</p></div>"
+            "<div class=k3><p>Reader {0} agrees</p></div></body></html>")
+    rows = [(k, f"http://a.example/{k}", page.format(k, f"own{k} " * 20)) for k in range(12)] + [(50, "http://b.example/", page.format(1, "few"))]
+    rows += [(60, "http://a.example/other", "<p>Another kind of page</p>"), (61, None, None)]
+    got = {r["page_id"]: r["text"] for r in html_text.extract_main_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
+    assert got[7] == "On 7 " + " ".join(["own7"] * 20)
+    assert (got[60], got[61]) == ("Another kind of page", "")
+    assert got[50] == "Offer 1 today On 1 few Written by staff Reader 1 agrees"
+
+
+def test_template_classes_match_a_plain_grouping(spark):
+    page = "<html><body><div><p>Hello</p></div><ul>{}</ul><p>{}</p><div class=z><p>Bye</p></div></body></html>"
+    rows = [(k, "http://a.example/", page.format("<li>Item</li>" * (k % 3 + 1), f"Text {k}")) for k in range(9)]
+    [template] = html_text.host_templates(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()
+    vectors = {}
+    for k, (_, _, html) in enumerate(rows):
+        for kind, value, path, *_ in html_text.blocks(html):
+            vectors.setdefault((kind, value, path), [0] * len(rows))[k] += 1
+    markup = {tuple(v) for (kind, *_), v in vectors.items() if kind != "text" and all(v)}
+    expected = {html_text._text_hash(path, value) for (kind, value, path), v in vectors.items() if kind == "text" and tuple(v) in markup}
+    assert set(template["texts"]) == expected and len(expected) == 3
