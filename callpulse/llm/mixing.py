@@ -136,6 +136,8 @@ def source_mix(spark, sf_dir: str) -> DataFrame:
 def repeat_to_weights(docs: DataFrame, weights: Sequence[float] = WEIGHTS) -> DataFrame:
     """``docs`` with every row repeated, or left out, as often as the mix takes most of it; columns unchanged.
 
+    Rows without words are left out.
+
     A source's documents up to some place of its shuffled order are taken once more than
     the rest, so the place's shuffle key is all that the texts need to be joined with.
     """
@@ -143,7 +145,7 @@ def repeat_to_weights(docs: DataFrame, weights: Sequence[float] = WEIGHTS) -> Da
     plan = (mix_sources(docs, weights).where("size > 0").select("source", "key", copies).groupBy("source")
             .agg(F.min("copies").alias("rest"), F.max(F.struct("copies", "key")).alias("first")))
     named = plan.select(F.struct("source", "rest", "first").alias("mix plan"))
-    times = F.when(shuffle_key() <= F.col("mix plan.first.key"), F.col("mix plan.first.copies")).otherwise(F.col("mix plan.rest"))
+    times = F.when(~F.coalesce(F.rlike("text", F.lit(r"[^\x20\x09-\x0D]")), F.lit(False)), 0).when(shuffle_key() <= F.col("mix plan.first.key"), F.col("mix plan.first.copies")).otherwise(F.col("mix plan.rest"))
     repeated = (docs.join(F.broadcast(named), F.col("source").eqNullSafe(F.col("mix plan.source")))
                 .withColumn("mix copy", F.explode(F.sequence(F.lit(0), times))).where("`mix copy` > 0"))
     return repeated.select(*docs.columns)

@@ -238,8 +238,8 @@ def train_line_field(docs: DataFrame, labels: DataFrame, size: int = TRAINING_DO
     return fit_line_field(np.concatenate(lines).astype(float), np.repeat([r["quality"] for r in rows], lengths), lengths)
 
 
-def with_quality(docs: DataFrame, field: LineField, columns: list[str]) -> DataFrame:
-    """The named columns of ``docs`` and a struct ``quality_rules`` with the fields of ``MEASURES``.
+def with_quality(docs: DataFrame, field: LineField, columns: list[str], found: str = "quality_rules") -> DataFrame:
+    """The named columns of ``docs`` and a struct ``found`` with the fields of ``MEASURES``.
 
     A NULL or empty text has no words and fails. Every row is judged by itself, so
     repeated rows get equal results; an empty table gives an empty one.
@@ -254,9 +254,9 @@ def with_quality(docs: DataFrame, field: LineField, columns: list[str]) -> DataF
                 measures = judge_texts(part, field)
                 struct = pa.StructArray.from_arrays([pa.array(measures[n]) for n in names], names)
                 own = batch.slice(part.first_row, part.n).columns[:len(columns)]
-                yield pa.RecordBatch.from_arrays([*own, struct], [*columns, "quality_rules"])
+                yield pa.RecordBatch.from_arrays([*own, struct], [*columns, found])
 
-    return rows.mapInArrow(judge, StructType([*(docs.schema[c] for c in columns), StructField("quality_rules", MEASURES)]))
+    return rows.mapInArrow(judge, StructType([*(docs.schema[c] for c in columns), StructField(found, MEASURES)]))
 
 
 def quality_rules(spark, sf_dir: str) -> DataFrame:
@@ -270,5 +270,6 @@ def quality_rules(spark, sf_dir: str) -> DataFrame:
 
 def keep_good_documents(docs: DataFrame, labels: DataFrame) -> DataFrame:
     """The documents that pass, with their columns unchanged."""
-    judged = with_quality(docs, train_line_field(docs, labels), docs.columns)
-    return judged.where("quality_rules.kept").select(*docs.columns)
+    found = "quality of this row"  # a name that no column of the documents has
+    judged = with_quality(docs, train_line_field(docs, labels), docs.columns, found)
+    return judged.where(f"`{found}`.kept").select(*docs.columns)

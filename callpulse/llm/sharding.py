@@ -14,7 +14,8 @@ from pyspark.sql import functions as F
 from callpulse.llm.components import checkpointed
 
 SHARD_BYTES = 64 << 20
-_STEP = 20  # hash bits examined at a time, so that a directory has at most 2**21 entries
+_STEP = 20  # hash bits examined at a time, so that a directory has at most 2**21 entries for each bucket that must split
+BROADCAST_ENTRIES = 1 << 21  # a larger directory, of a corpus beyond 2**20 shards, is joined by a shuffle
 
 
 def overfull(rows: DataFrame, limit: int, depth: int) -> DataFrame:
@@ -42,20 +43,22 @@ def assign_shards(docs: DataFrame, limit: int = SHARD_BYTES, column: str = "shar
 
     A shard's texts hold at most ``limit`` bytes, unless it is a single text above the
     limit, or rows that repeat both doc_id and text, which no hash can part. NULL texts
-    hold no bytes. A column of the same name is replaced. An empty table gives an empty one.
+    hold no bytes. A column of the same name, in any case, is replaced. An empty table gives an empty one.
     """
-    own = [c for c in docs.columns if c != column]
+    own = [c for c in docs.columns if c.lower() != column.lower()]
     rows = docs.select(F.struct(*own).alias("row"), F.xxhash64("doc_id", "text").alias("hash"), F.lit("").alias("shard"))
     size = F.coalesce(F.octet_length("row.text"), F.lit(0)).cast("long").alias("bytes")
     for depth in range(0, 63, _STEP + 1):
         split = checkpointed(overfull(rows.select("shard", "hash", size), limit, depth))
-        longest = split.agg(F.max("length")).first()[0]
+        longest, n_buckets = split.agg(F.max("length"), F.count_distinct("shard")).first()
         if longest is None:
             break
         bits = longest + 1
         entry = F.shiftrightunsigned(F.shiftleft("hash", depth), 64 - bits)
-        # At most 2**21 entries for each bucket that was still too large after the bits before.
-        rows = (rows.join(F.broadcast(directory(split, bits)), (F.col("shard") == F.col("found.shard")) & (entry == F.col("found.entry")), "left")
+        known = directory(split, bits)
+        if n_buckets << bits <= BROADCAST_ENTRIES:
+            known = F.broadcast(known)
+        rows = (rows.join(known, (F.col("shard") == F.col("found.shard")) & (entry == F.col("found.entry")), "left")
                 .select("row", "hash", F.coalesce("found.name", "shard").alias("shard")))
         if longest < _STEP:
             break

@@ -7,6 +7,7 @@ import numpy as np
 import pytest
 import xxhash
 
+import corpus_pipeline
 from callpulse.llm import decontamination, html_text, line_dedup, mixing, quality_classifier, quality_rules, repeated_text, sharding, simhash, url_filter
 
 PROSE = "The grey heron waits beside the slow river until a careless fish drifts near, and then it strikes. "
@@ -314,3 +315,79 @@ def test_template_classes_match_a_plain_grouping(spark):
     markup = {tuple(v) for (kind, *_), v in vectors.items() if kind != "text" and all(v)}
     expected = {html_text._text_hash(path, value) for (kind, value, path), v in vectors.items() if kind == "text" and tuple(v) in markup}
     assert set(template["texts"]) == expected and len(expected) == 3
+
+
+def test_columns_named_like_an_operators_own_pass_through(spark, docs, labels):
+    named = docs.selectExpr("doc_id", "text", "source", "1 AS quality_rules", "2 AS `mix copy`", "3 AS fp", "4 AS `Shard`")
+    assert quality_rules.keep_good_documents(named, labels).columns == named.columns
+    assert simhash.keep_one_per_group(named).columns == named.columns
+    sharded = sharding.assign_shards(named)
+    assert [c.lower() for c in sharded.columns] == [c.lower() for c in named.columns]
+    assert {r["shard"] for r in sharded.select("shard").collect()} == {""}
+
+
+def test_mix_leaves_out_rows_without_words(spark):
+    rows = [(k, "w " * 50, "a") for k in range(100)] + [(200, "", "a"), (201, " \n", "a"), (202, None, "a"), (203, None, None)]
+    repeated = mixing.repeat_to_weights(spark.createDataFrame(rows, "doc_id long, text string, source string"))
+    assert sorted(r["doc_id"] for r in repeated.collect()) == list(range(100))
+
+
+@pytest.mark.parametrize("entries", [1 << 21, 0])
+def test_only_buckets_above_the_limit_split(spark, monkeypatch, entries):
+    """Few bits at a time, so that several rounds are needed; then each shard's parent must have been too large."""
+    monkeypatch.setattr(sharding, "_STEP", 2)
+    monkeypatch.setattr(sharding, "BROADCAST_ENTRIES", entries)
+    rows = [(k, "x" * (k * 37 % 90 + 1)) for k in range(400)]
+    limit, bytes_in = 300, Counter()
+    got = sharding.assign_shards(spark.createDataFrame(rows, "doc_id long, text string"), limit).collect()
+    assert sorted(r["doc_id"] for r in got) == list(range(400))
+    for r in got:
+        for n in range(len(r["shard"]) + 1):
+            bytes_in[r["shard"][:n]] += len(r["text"])
+    shards = {r["shard"] for r in got}
+    assert max(map(len, shards)) > 6
+    assert all(bytes_in[s] <= limit and bytes_in[s[:-1]] > limit for s in shards)
+
+
+def test_components_of_near_copies_match_brute_force(spark):
+    """Made-up fingerprints in chains: each differs from the next by two bits, and ends differ by more."""
+    words = [f"w{k}" for k in range(400)]
+    rng = np.random.default_rng(8)
+    texts = []
+    for _ in range(12):
+        own = [str(w) for w in rng.choice(words, 300)]
+        for _ in range(6):
+            texts.append(" ".join(own))
+            own[int(rng.integers(0, 300))] = "changed"
+    docs = spark.createDataFrame([(k * 3, t) for k, t in enumerate(texts)] + [(1, None), (2, "")], "doc_id long, text string")
+    values = {r["doc_id"]: r["fp"] for r in docs.join(simhash.with_fingerprint(docs).select("doc_id", "fp").distinct(), "doc_id").collect()}
+    smallest = {d: d for d in values}
+    for _ in values:
+        for a in values:
+            for b in values:
+                if (values[a] ^ values[b]).bit_count() <= 2:
+                    smallest[a] = smallest[b] = min(smallest[a], smallest[b])
+    assert len(set(smallest.values())) < len(values)
+    assert {r["doc_id"]: r["component_id"] for r in simhash.similar_groups(docs).collect()} == smallest
+
+
+def test_pipeline_of_all_stages(spark, workdir):
+    """Made-up prose, a copy, junk and a benchmark passage: each is dealt with by its stage."""
+    rng = np.random.default_rng(5)
+
+    def prose(seed):
+        words = np.random.default_rng(seed).choice([a + b for a in ("ba", "lo", "mi", "ra", "te") for b in ("nd", "rs", "th", "ck", "ll", "sh")], 120)
+        return "\n".join(" ".join(words[k:k + 12]).capitalize() + "." for k in range(0, 120, 12))
+
+    rows = [(k, prose(k), "en", "ab"[k % 2], 0, "kept") for k in range(60)]
+    rows += [(100, prose(3), "en", "a", 0, "kept"), (101, "BUY | NOW\n" * 30, "en", "a", 0, "kept"), (102, None, None, None, None, None)]
+    passage = " ".join(str(w) for w in rng.choice([f"term{k}" for k in range(90)], 30))
+    rows.append((103, prose(500)[:300] + "\n" + passage, "en", "b", 0, "kept"))
+    spark.createDataFrame(rows, "doc_id long, text string, lang string, source string, n_chars long, extra string").write.parquet(f"{workdir}/documents.parquet")
+    spark.createDataFrame([(k, 1) for k in range(40)] + [(101, 0)], "doc_id long, quality int").write.parquet(f"{workdir}/labels.parquet")
+    spark.createDataFrame([(1, passage)], "item_id long, text string").write.parquet(f"{workdir}/benchmark.parquet")
+    result = corpus_pipeline.run(spark, workdir)
+    assert result.columns == ["doc_id", "text", "lang", "source", "n_chars", "extra", "shard"]
+    kept = {r["doc_id"] for r in result.collect()}
+    assert not kept & {101, 102, 103} and len(kept & {3, 100}) <= 1
+    assert len(kept & set(range(60))) >= 40
