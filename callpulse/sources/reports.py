@@ -48,8 +48,17 @@ def read_family(spark: SparkSession, location: str, family: str, fmt: str = "par
     return spark.read.schema(schema).format(fmt).load(location)
 
 
+_checked: set[tuple[str, str]] = set()
+
+
 def check_columns(spark: SparkSession, location: str, wanted: list[str]) -> None:
-    """Raise an error if the files lack a declared column, which would otherwise read as NULL."""
+    """Raise an error if the files lack a declared column, which would otherwise read as NULL.
+
+    A location that passed is not looked at again by the same application.
+    """
+    key = (spark.sparkContext.applicationId, location)
+    if key in _checked:
+        return
     try:
         found = spark.read.parquet(location).columns
     except AnalysisException as error:
@@ -59,6 +68,7 @@ def check_columns(spark: SparkSession, location: str, wanted: list[str]) -> None
     missing = [c for c in wanted if c not in found]
     if missing:
         raise ValueError(f"{location} lacks the columns {', '.join(missing)}; it has {', '.join(found)}")
+    _checked.add(key)
 
 
 def stream_family(spark: SparkSession, location: str, family: str, fmt: str = "parquet",

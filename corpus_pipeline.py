@@ -3,6 +3,11 @@
 Each stage takes (spark, docs, tables folder) and returns the documents it keeps; its
 result is written and read again before the next stage, so a lost executor repeats at
 most one stage.
+
+NULL and empty texts fail the quality rules, so they go in the first stage. Repeated rows are one
+group of near duplicates, of which the second stage keeps one row. Where several rows serve
+equally well, the operators settle ties by ids and hashes, so a rerun gives the same documents. Extra
+columns pass through all stages unchanged, but for one named like the last stage's shard.
 """
 
 from __future__ import annotations
