@@ -14,7 +14,6 @@ as 64-bit hashes.
 from __future__ import annotations
 
 import itertools
-from collections import Counter
 from collections.abc import Iterator
 
 import numpy as np
@@ -28,6 +27,7 @@ from callpulse.llm.textbatch import BLANK_SEPARATED, PrefixHash, Texts, mix, sli
 SHINGLE = 5
 SIMILARITY = (4, 5)  # 0.8 as a fraction, so that bounds are exact
 _RARITY_BITS = 16
+_DENSE = 1 << 22  # sets times different shingles of a group that is compared by one matrix
 _LINE_FEED = np.arange(256) == 0x0A
 
 
@@ -140,32 +140,46 @@ def meeting_sets(lines: DataFrame) -> DataFrame:
             .select("token", "set", "size", "position").mapInArrow(meet, "meeting long, set long").distinct())
 
 
-def later_matches(sets: list[frozenset[int]]) -> Iterator[bool]:
-    """Whether each set matches one before it. Sets are compared if they share one of their rarest shingles here."""
+def later_matches(sets: list[np.ndarray]) -> list[bool]:
+    """Whether each set of hashes matches one before it. Repeated hashes count once.
+
+    The overlaps of all pairs come from one matrix product. In a group too large for that,
+    sets are only compared if they share one of their rarest shingles here.
+    """
     share, whole = SIMILARITY
-    often = Counter(itertools.chain.from_iterable(sets))
+    distinct, at = np.unique(np.concatenate(sets), return_inverse=True)
+    if len(sets) * len(distinct) <= _DENSE:
+        held = np.zeros((len(sets), len(distinct)), np.float32)
+        held[np.repeat(np.arange(len(sets)), [len(x) for x in sets]), at] = 1
+        common = (held @ held.T).astype(np.int64)
+        size = common.diagonal()
+        return np.tril((share + whole) * common >= share * (size[:, None] + size), -1).any(axis=1).tolist()
+    often = np.bincount(at)
     before: dict[int, list[frozenset[int]]] = {}
-    for own in sets:
-        prefix = sorted(own, key=lambda x: (often[x], x))[:len(own) - -(-share * len(own) // whole) + 1]
-        yield any(whole * min(len(own), len(other)) >= share * max(len(own), len(other))
-                  and (whole + share) * len(own & other) >= share * (len(own) + len(other))
-                  for shingle in prefix for other in before.get(shingle, ()))
+    found = []
+    for numbers in np.split(at, np.cumsum([len(x) for x in sets])[:-1]):
+        numbers = np.unique(numbers)
+        own = frozenset(numbers.tolist())
+        prefix = numbers[np.argsort(often[numbers], kind="stable")][:len(own) - -(-share * len(own) // whole) + 1].tolist()
+        found.append(any(whole * min(len(own), len(other)) >= share * max(len(own), len(other))
+                         and (whole + share) * len(own & other) >= share * (len(own) + len(other))
+                         for shingle in prefix for other in before.get(shingle, ())))
         for shingle in prefix:
             before.setdefault(shingle, []).append(own)
+    return found
 
 
 def matched_sets(pieces: DataFrame) -> DataFrame:
     """The sets whose first line matches an earlier line, from (meeting, set, first, raw)."""
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        def rows() -> Iterator[tuple[int, int, frozenset[int]]]:
+        def rows() -> Iterator[tuple[int, int, np.ndarray]]:
             for batch in batches:
                 meeting, names = batch.column(0).to_pylist(), batch.column(1).to_pylist()
                 for part in slices(batch.column(2)):
                     hashes, line, *_ = line_shingles(part)
                     cuts = np.searchsorted(line, np.arange(part.n + 1)).tolist()
-                    hashes = hashes.tolist()
                     for k in range(part.n):
-                        yield meeting[part.first_row + k], names[part.first_row + k], frozenset(hashes[cuts[k]:cuts[k + 1]])
+                        yield meeting[part.first_row + k], names[part.first_row + k], hashes[cuts[k]:cuts[k + 1]]
 
         for _, group in itertools.groupby(rows(), key=lambda row: row[0]):
             sets = {name: shingles for _, name, shingles in group}  # in order; repeated rows of the documents bring a line again

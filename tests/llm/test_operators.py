@@ -280,12 +280,14 @@ def test_later_matching_lines_go(spark):
     assert line_dedup.drop_repeated_lines(docs.limit(0)).count() == 0
 
 
-def test_later_matches_equal_a_comparison_of_all_pairs():
+@pytest.mark.parametrize("dense", [0, 1 << 22])
+def test_later_matches_equal_a_comparison_of_all_pairs(monkeypatch, dense):
+    monkeypatch.setattr(line_dedup, "_DENSE", dense)
     rng = np.random.default_rng(5)
     common = list(range(40))
     sets = [frozenset(common[:int(rng.integers(1, 41))] + rng.integers(100, 400, int(rng.integers(0, 9))).tolist()) for _ in range(150)]
     expected = [any(5 * len(a & b) >= 4 * len(a | b) for b in sets[:k]) for k, a in enumerate(sets)]
-    assert list(line_dedup.later_matches(sets)) == expected
+    assert line_dedup.later_matches([np.array([*x, *x], np.uint64) for x in sets]) == expected
     assert 0 < sum(expected) < len(sets)
 
 
