@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from callpulse.functions import rules
 from callpulse.functions.populations import REPORTING
 from callpulse.operators import (availability, calls, combined, endpoints, failures, latency, latency_history, matching, maturity,
-                                 overload, partners, quality, reporting, retries, unify, volume)
+                                 overload, partners, quality, reporting, retries, silences, unify, volume)
 from callpulse.schemas import FAMILIES, TWO_SIDED_FAMILIES
 from callpulse.sources.reports import ReportTables
 
@@ -213,6 +213,18 @@ def retry_bursts(spark, tables_dir) -> DataFrame:
     return retries.retry_bursts(load(spark, tables_dir, TWO_SIDED_FAMILIES))
 
 
+def silent_periods(spark, tables_dir) -> DataFrame:
+    return silences.silent_periods(load(spark, tables_dir, TWO_SIDED_FAMILIES))
+
+
+def owed_reports(spark, tables_dir, now="2026-04-12 03:00:00") -> DataFrame:
+    """Exports what each institution owes into a folder of its own; returns all exported rows."""
+    from callpulse.plans.exports import export_by_institution
+    from callpulse.session import shared_path
+    path = shared_path(spark, "owed_reports", uuid.uuid4().hex, per_application=True)
+    return export_by_institution(matching.owed_reports(load(spark, tables_dir, REPORTING_FAMILIES), now), path)
+
+
 def latency_shifts(spark, tables_dir, start=None, end=None) -> DataFrame:
     return latency_history.latency_shifts(load(spark, tables_dir, CLIENTS), start, end)
 

@@ -116,3 +116,22 @@ def pairing_audit(reports: DataFrame, families=TWO_SIDED_FAMILIES) -> DataFrame:
                                                  none.alias("without_partner"), one.alias("unsearchable"))
     return searched.unionByName(others).groupBy(*group).agg(
         *[F.sum(c).alias(c) for c in ("reports", "with_partner", "without_partner", "unsearchable")])
+
+
+def owed_reports(reports: DataFrame, now, limit_days: int = 7, families=("clients", "payments")) -> DataFrame:
+    """The reports that institutions still owe, one row for each report of a call whose other end stayed silent.
+
+    ``orgid`` owes the report, ``deadline`` is ``limit_days`` after the call and ``in_time`` tells whether it
+    can still be met at ``now`` (UTC). Exact repeats count once. A report whose partner is stored after all,
+    as ``pairing_audit`` finds it, shows no debt.
+    """
+    unpaired = reports.where(F.col("family").isin(*families) & (F.col("status") == rules.UNPAIRED)).distinct()
+    searched = with_nearest_times(unpaired.where(is_searchable()).withColumn("at", microseconds("ts")))
+    alone = searched.where(F.col("earlier").isNull() & F.col("later").isNull()).select(*unpaired.columns)
+    is_server = F.coalesce(F.col("role") == rules.SERVER, F.lit(False))
+    deadline = F.col("ts") + F.make_dt_interval(days=F.lit(limit_days))
+    return (alone.unionByName(unpaired.where(~is_searchable()))
+            .select("family", F.when(is_server, F.col("clientorgid")).otherwise(F.col("serverorgid")).alias("orgid"),
+                    F.when(is_server, F.col("serverorgid")).otherwise(F.col("clientorgid")).alias("counterpart_id"),
+                    "endpoint", "httpmethod", "ts", deadline.alias("deadline"), (rules.timestamp_literal(now) <= deadline).alias("in_time"))
+            .where(F.col("orgid").isNotNull()))

@@ -8,8 +8,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from callpulse import jobs
-from callpulse.operators import availability, calls, failures, latency, latency_history, maturity, partners, retries, unify
+from callpulse.operators import availability, calls, failures, latency, latency_history, matching, maturity, partners, retries, silences, unify
 from callpulse.plans.by_server import store_by_server
+from callpulse.plans.exports import export_by_institution
 from callpulse.sources.reports import ReportTables
 from tests.compare import normalised
 from tests.rows import DAY, NOON, report, tables
@@ -147,3 +148,25 @@ def test_latencies_that_no_long_or_int_can_tell(spark):
     [exact], [approximate] = latency.tail_latency_exact(reports).collect(), latency.tail_latency_approx(reports).collect()
     assert (exact["qtd"], exact["p95"]) == (2, 5 * 10 ** 9)
     assert (approximate["requests_count"], approximate["p95_ms"]) == (2, (1 << 31) - 1)
+
+
+def test_silence_counts_against_usual_traffic(spark):
+    """Ten calls every hour for five days, but none from 22:00 to 01:00 around the third midnight."""
+    start = dt.datetime(2024, 1, 1)
+    hours = [h for h in range(120) if not 70 <= h <= 73]
+    rows = [report(ts=start + dt.timedelta(hours=h, minutes=m)) for h in hours for m in range(10)]
+    [row] = silences.silent_periods(unify.unify_reports(tables(spark, clients=rows))).collect()
+    assert (row["silent_from"], row["silent_to"], row["hours"]) == (start + dt.timedelta(hours=70), start + dt.timedelta(hours=73), 4)
+    assert row["expected"] == pytest.approx(4 * 8)
+
+
+def test_exports_hold_only_an_institutions_own_debts(spark, workdir):
+    rows = [report(status="UNPAIRED"), report(status="UNPAIRED"), report(status="UNPAIRED", role="SERVER", endpoint="/b"), report(),
+            report(status="UNPAIRED", endpoint="/c"), report(status="UNPAIRED", endpoint="/c", role="SERVER", ts=NOON + dt.timedelta(seconds=1)),
+            report(status="UNPAIRED", role=None, ts=None)]
+    owed = matching.owed_reports(unify.unify_reports(tables(spark, clients=rows)), NOON + days(7))
+    exported = export_by_institution(owed, f"{workdir}/export")
+    assert exported.columns == owed.columns
+    found = {(r["orgid"], r["counterpart_id"], r["endpoint"], r["in_time"]) for r in exported.collect()}
+    assert found == {("S", "C", "/a", True), ("C", "S", "/b", True), ("S", "C", "/a", None)} and exported.count() == 3
+    assert {r["endpoint"] for r in spark.read.parquet(f"{workdir}/export/orgid=C").collect()} == {"/b"}
