@@ -393,3 +393,44 @@ def test_pipeline_of_all_stages(spark, workdir):
     kept = {r["doc_id"] for r in result.collect()}
     assert not kept & {101, 102, 103} and len(kept & {3, 100}) <= 1
     assert len(kept & set(range(60))) >= 40
+
+
+def test_classifier_updates_match_a_plain_dictionary():
+    """The same follow-the-regularised-leader updates, one coordinate at a time."""
+    rng = np.random.default_rng(6)
+    vectors = []
+    for _ in range(40):
+        buckets = np.sort(rng.choice(60, int(rng.integers(1, 9)), replace=False)).astype(np.int32)
+        vectors.append((buckets, rng.dirichlet(np.ones(len(buckets))), int(rng.integers(0, 2))))
+    alpha, beta, l1, l2 = 2.0, 1.0, 1e-3, 1e-3
+    z, n = Counter(), Counter()
+
+    def weight(k):
+        return 0.0 if abs(z[k]) <= l1 else -(z[k] - np.sign(z[k]) * l1) / ((beta + n[k] ** 0.5) / alpha + l2)
+
+    order = np.random.default_rng(5)
+    for _ in range(3):
+        for k in order.permutation(len(vectors)):
+            buckets, shares, label = vectors[k]
+            x = dict(zip([*buckets.tolist(), "bias"], [*shares, 1.0]))
+            w = {b: weight(b) for b in x}
+            error = 1 / (1 + np.exp(-sum(w[b] * v for b, v in x.items()))) - label
+            for b, v in x.items():
+                gradient = error * v
+                z[b] += gradient - ((n[b] + gradient ** 2) ** 0.5 - n[b] ** 0.5) / alpha * w[b]
+                n[b] += gradient ** 2
+    got = quality_classifier.train_ftrl(vectors, 3, alpha, beta, l1, l2)
+    assert got.bias == pytest.approx(weight("bias"))
+    assert got.buckets[:60] == pytest.approx([weight(b) for b in range(60)]) and not got.buckets[60:].any()
+
+
+def test_held_out_third_is_never_learnt_from(spark, workdir):
+    """Made-up labels that are right outside the held-out third and wrong inside it: scores must follow the right ones."""
+    import zlib
+    rows = [(k, "calm river water stone " * 9 if k % 2 else "WIN!!! CASH $$$ NOW " * 9) for k in range(300)]
+    held = {k for k, _ in rows if zlib.crc32(str(k).encode()) % 3 == 1}
+    spark.createDataFrame(rows, "doc_id long, text string").write.parquet(f"{workdir}/documents.parquet")
+    spark.createDataFrame([(k, 1 - k % 2 if k in held else k % 2) for k, _ in rows], "doc_id long, quality int").write.parquet(f"{workdir}/labels.parquet")
+    got = quality_classifier.quality_scores(spark, workdir).collect()
+    assert {r["doc_id"] for r in got if r["held_out"]} == held
+    assert all(r["predicted"] == r["doc_id"] % 2 for r in got)
