@@ -15,8 +15,8 @@ from pyspark.sql import functions as F
 
 from callpulse.functions import rules
 from callpulse.functions.populations import REPORTING
-from callpulse.operators import (availability, calls, combined, endpoints, failures, latency, latency_history, matching, maturity,
-                                 overload, partners, quality, reporting, retries, silences, unify, volume)
+from callpulse.operators import (availability, calls, combined, endpoints, failures, forecast, latency, latency_history, matching,
+                                 maturity, overload, partners, quality, reporting, retries, silences, unify, volume)
 from callpulse.schemas import FAMILIES, TWO_SIDED_FAMILIES
 from callpulse.sources.reports import ReportTables
 
@@ -247,6 +247,16 @@ def valid_calls_totals(spark, tables_dir, start=None, end=None) -> DataFrame:
     return calls.valid_calls_totals(valid_calls(spark, tables_dir, start, end))
 
 
+def load_forecast(spark, tables_dir, start="2026-03-01", end="2026-04-11") -> DataFrame:
+    """Writes the forecast as a table, a folder for each day, and returns what was written."""
+    from callpulse.plans.storage import read_table, replace_days
+    from callpulse.session import shared_path
+    path = shared_path(spark, "load_forecast", uuid.uuid4().hex, per_application=True)
+    expected = forecast.load_forecast(valid_calls(spark, tables_dir, start, end), start, end)
+    replace_days(expected, path)
+    return read_table(spark, path, expected.schema).select(*expected.columns)
+
+
 def partner_changes(spark, tables_dir, before=("2026-03-01", "2026-03-21"), after=("2026-03-22", "2026-04-11")) -> DataFrame:
     return partners.partner_changes(load(spark, tables_dir, CLIENTS), before, after)
 
@@ -422,6 +432,14 @@ def metrics_daily_refresh(spark, tables_dir, start=None, end=None) -> DataFrame:
     return refresh_days(spark, ReportTables.from_dir(spark, tables_dir), warehouse, start, end)
 
 
+def cleaned_metrics(spark, tables_dir) -> DataFrame:
+    """Cleans the reports into a folder of this run and compares the eight metrics over them with those over the stored reports."""
+    from callpulse.plans.cleaning import cleaned_metrics as compare
+    from callpulse.session import shared_path
+    folder = shared_path(spark, "cleaned", uuid.uuid4().hex, per_application=True)
+    return compare(spark, ReportTables.from_dir(spark, tables_dir), folder)
+
+
 def ingest_reports(spark, tables_dir) -> DataFrame:
     """Load the report files delivered to ``tables_dir``; returns loaded rows per family and day.
 

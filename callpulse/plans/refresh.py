@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from callpulse.functions import rules
 from callpulse.functions.populations import REPORTING
 from callpulse.operators import availability, calls, combined, latency, overload, reporting, unify, volume
-from callpulse.plans.storage import empty_stale_days, read_table, remove_own_folder, replace_days
+from callpulse.plans.storage import empty_stale_days, path_exists, read_table, remove_own_folder, replace_days
 from callpulse.sources.reports import ReportTables
 
 #: Columns a metric's rows are written in order of, within each day.
@@ -32,6 +32,13 @@ WRITTEN_ORDER = {"overload_rate": ("orgid",), "tail_latency_exact": ("serverorgi
 METRICS = ("volume_by_org", "volume_opendata", "valid_calls", "overload_rate", "availability_daily",
            "tail_latency_exact", "tail_latency_approx", "report_rate")
 
+#: The column of each metric that tells two runs apart when summed over a day.
+MEASURES = {
+    "volume_by_org": "volume_total", "volume_opendata": "volume_as_server", "valid_calls": "requisicoes_validas",
+    "overload_rate": "volume_529", "availability_daily": "minutes_disponible", "tail_latency_exact": "p95",
+    "tail_latency_approx": "requests_count", "report_rate": "paired_8h",
+}
+
 
 class InvariantViolation(RuntimeError):
     """A metric output broke one of its laws; the run was not published."""
@@ -120,3 +127,15 @@ def published_days(spark: SparkSession, warehouse: str, schemas: dict, start=Non
     for p in parts[1:]:
         out = out.unionByName(p)
     return out
+
+
+def measured_days(spark: SparkSession, warehouse: str) -> DataFrame:
+    """Rows and the sum of one measure per metric table and day, to compare the results of two runs."""
+    out = spark.createDataFrame([], "metric string, ts_to_date date, result_rows long, measure long")
+    for metric, measure in MEASURES.items():
+        path = posixpath.join(warehouse, metric)
+        if path_exists(spark, path):
+            rows = spark.read.schema(f"{measure} long, ts_to_date date").parquet(path)
+            out = out.unionByName(rows.groupBy("ts_to_date").agg(F.count(F.lit(1)).alias("result_rows"), F.sum(measure).alias("measure"))
+                                  .withColumn("metric", F.lit(metric)))
+    return out

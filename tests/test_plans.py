@@ -21,7 +21,7 @@ BATCH_JOBS = [
     "distinct_reports", "status_distribution", "day_column_check", "reporter_consistency", "affected_days",
     "overload_rate_by_family", "report_rate_by_family", "simultaneous_outages", "retry_bursts", "latency_shifts",
     "latency_over_range", "error_share_shifts", "valid_calls_totals", "partner_changes", "report_maturity", "reports_by_server",
-    "silent_periods", "owed_reports",
+    "silent_periods", "owed_reports", "load_forecast",
 ]
 
 RANGED = ["volume_by_org", "valid_calls", "overload_rate", "availability_daily", "tail_latency_exact",
