@@ -29,6 +29,26 @@ ANCHOR = 24
 _SORTED_AT_ONCE = 1 << 20  # bytes of run text sorted together, rounded up to whole groups
 
 
+def _window_minima(values: np.ndarray, span: int) -> np.ndarray:
+    size = 1
+    while 2 * size <= span:
+        values = np.minimum(values[:-size], values[size:])
+        size *= 2
+    return np.minimum(values[:len(values) - span + size], values[span - size:])
+
+
+def first_least(keys: np.ndarray, span: int) -> np.ndarray:
+    """Where the first of the smallest keys lies, for every ``span`` neighbouring keys."""
+    low = np.uint64((1 << len(keys).bit_length()) - 1)
+    # The place takes the key's low bits, so that a minimum carries it along.
+    places = (_window_minima((keys & ~low) | np.arange(len(keys), dtype=np.uint64), span) & low).astype(np.int64)
+    # Keys that differ in these bits alone are looked at again; there are hardly any.
+    unsure = np.flatnonzero(keys[places] != _window_minima(keys, span))
+    for part in np.array_split(unsure, len(unsure) // 20_000 + 1):
+        places[part] = part + np.argmin(keys[part[:, None] + np.arange(span)], axis=1)
+    return places
+
+
 def anchored_runs(texts: Texts, length: int = LENGTH, anchor: int = ANCHOR) -> dict[str, np.ndarray]:
     """Runs of windows with one anchor: text, first window, number of windows, anchor's place, and hashes of anchor and run."""
     n = len(texts.data)
@@ -38,20 +58,14 @@ def anchored_runs(texts: Texts, length: int = LENGTH, anchor: int = ANCHOR) -> d
     byte_hash = texts.byte_hash()
     at = np.arange(n - anchor + 1)
     keys = mix(byte_hash.of(at, at + anchor))
-    low = np.uint64((1 << n.bit_length()) - 1)
-    keys = (keys & ~low) | at.astype(np.uint64)  # of equal anchors the first wins
-    span, size = length - anchor + 1, 1
-    while 2 * size <= span:
-        keys = np.minimum(keys[:-size], keys[size:])
-        size *= 2
-    least = np.minimum(keys[:len(keys) - span + size], keys[span - size:])
+    least = first_least(keys, length - anchor + 1)
     changes = np.flatnonzero(least[1:] != least[:-1]) + 1
     start = np.unique(np.concatenate(([0], changes, texts.bounds[:-1][texts.bounds[:-1] < len(least)])))
     text = np.searchsorted(texts.bounds, start, "right") - 1
     end = np.minimum(np.append(start[1:], len(least)), texts.bounds[text + 1] - length + 1)
     held = end > start
     start, end, text = start[held], end[held], text[held]
-    place = (least[start] & low).astype(np.int64)
+    place = least[start]
     return dict(zip(names, (text, start - texts.bounds[text], end - start, place - start,
                             mix(byte_hash.of(place, place + anchor)), mix(byte_hash.of(start, end + length - 1)))))
 

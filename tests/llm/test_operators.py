@@ -101,6 +101,14 @@ def test_repeated_passages_match_brute_force(docs):
     assert sorted(got) == sorted(expected)
 
 
+@pytest.mark.parametrize("shift", [0, 40, 52])
+def test_anchors_lie_at_the_first_smallest_key(shift):
+    # Shifted keys differ in few low bits, which share their place with the position.
+    keys = np.random.default_rng(4).integers(0, 1 << 63, 5000, dtype=np.uint64) >> np.uint64(shift)
+    expected = [k + int(np.argmin(keys[k:k + 177])) for k in range(len(keys) - 176)]
+    assert repeated_text.first_least(keys, 177).tolist() == expected
+
+
 def test_suffix_merge_sort():
     data = np.random.default_rng(2).integers(97, 99, 3000).astype(np.uint8)
     suffixes = np.arange(2500)
