@@ -6,10 +6,11 @@ with the smallest hash; equal windows have equal anchors at equal places. Neighb
 with one anchor form a run. Anchors that occur once are done with, and runs whose whole text
 occurs again are repeated throughout. What remains are the edges of repeated passages.
 
-There the windows' suffixes are sorted by merging. Two suffixes are compared by prefix
-polynomial hashes: a binary search finds how far they agree, and the next byte decides. A
-window that agrees with its neighbour in sorted order over all 200 bytes is repeated, once a
-comparison of the bytes themselves has ruled out a collision.
+There the text from each anchor on is sorted as a suffix, once for all windows of a run. Windows
+that begin some bytes before the anchor are equal if those bytes are, and if the suffixes agree
+over the rest. So the sorted suffixes are split by the preceding byte, again and again, and in
+each part only neighbours are compared. A suffix left alone in its part needs no further look.
+All comparisons are of the bytes themselves.
 """
 
 from __future__ import annotations
@@ -18,14 +19,15 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from callpulse.llm.components import checkpointed
+from callpulse.llm.components import staged
 from callpulse.llm.textbatch import Texts, mix, slices, small_batches
 
 LENGTH = 200
 ANCHOR = 24
+_STEP = 16  # bytes of two suffixes compared at once
 _SORTED_AT_ONCE = 1 << 20  # bytes of run text sorted together, rounded up to whole groups
 
 
@@ -71,77 +73,66 @@ def anchored_runs(texts: Texts, length: int = LENGTH, anchor: int = ANCHOR) -> d
 
 
 class Suffixes:
-    """Suffixes of a buffer, compared over their first ``length`` bytes by prefix hashes."""
+    """Suffixes of a buffer, known by where they begin and compared over their first ``length`` bytes."""
 
     def __init__(self, data: np.ndarray, length: int = LENGTH):
-        self.data, self.length = data, length
-        self.hashes = Texts(data, np.array([0, len(data)])).byte_hash()
-
-    def agreement(self, a: np.ndarray, b: np.ndarray) -> np.ndarray:
-        """How many bytes each pair of suffixes has in common, by binary search."""
-        low, high = np.zeros(len(a), np.int64), np.full(len(a), self.length)
-        while (low < high).any():
-            middle = (low + high + 1) // 2
-            same = self.hashes.of(a, a + middle) == self.hashes.of(b, b + middle)
-            low, high = np.where(same, middle, low), np.where(same, high, middle - 1)
-        return low
-
-    def less(self, a: np.ndarray, b: np.ndarray, or_equal: np.ndarray) -> np.ndarray:
-        result = or_equal.copy()
-        differ = np.flatnonzero(self.hashes.of(a, a + self.length) != self.hashes.of(b, b + self.length))
-        a, b = a[differ], b[differ]
-        common = np.minimum(self.agreement(a, b), self.length - 1)
-        result[differ] = self.data[a + common] < self.data[b + common]
-        return result
+        self.length = length
+        data = np.append(data, np.zeros(length + _STEP, np.uint8))
+        self.heads, self.steps = (np.lib.stride_tricks.sliding_window_view(data, n) for n in (length, _STEP))
 
     def sort(self, suffixes: np.ndarray, group: np.ndarray) -> np.ndarray:
-        """Merge sort within each group (adjacent and numbered upwards); all groups merge at the same time."""
-        first = np.searchsorted(group, group)
-        last = np.searchsorted(group, group, "right")
-        width = 1
-        while len(suffixes) and width < (last - first).max():
-            index = np.arange(len(suffixes))
-            run = (index - first) // width
-            own = first + run * width
-            other = np.minimum(first + (run ^ 1) * width, last)
-            low, high = other.copy(), np.minimum(other + width, last)
-            after = run % 2 == 1  # equal suffixes of the earlier run stay in front
-            while (active := np.flatnonzero(low < high)).size:
-                middle = (low[active] + high[active]) // 2
-                smaller = self.less(suffixes[middle], suffixes[active], after[active])
-                low[active] = np.where(smaller, middle + 1, low[active])
-                high[active] = np.where(smaller, high[active], middle)
-            merged = np.empty_like(suffixes)
-            merged[np.minimum(own, other) + (index - own) + (low - other)] = suffixes
-            suffixes = merged
-            width *= 2
-        return suffixes
-
-    def verified(self, a: np.ndarray, b: np.ndarray) -> np.ndarray:
-        """Whether the suffixes' bytes really agree over the whole length."""
-        result = self.hashes.of(a, a + self.length) == self.hashes.of(b, b + self.length)
-        inner = np.arange(self.length)
-        for part in np.array_split(np.flatnonzero(result), len(a) // 20_000 + 1):
-            result[part] = (self.data[a[part, None] + inner] == self.data[b[part, None] + inner]).all(axis=1)
-        return result
+        """The suffixes in order within each group (adjacent and numbered upwards); equal ones keep theirs."""
+        heads = np.zeros((len(suffixes), -(-self.length // 8) * 8), np.uint8)
+        heads[:, :self.length] = self.heads[suffixes]
+        words = heads.view(">u8").astype(np.uint64)
+        return suffixes[np.lexsort((*words.T[::-1], group))]
+
+    def agreement(self, a: np.ndarray, b: np.ndarray) -> np.ndarray:
+        """How many bytes each pair of suffixes has in common."""
+        common = np.zeros(len(a), np.int64)
+        going = np.arange(len(a))
+        while len(going):
+            differ = self.steps[a[going] + common[going]] != self.steps[b[going] + common[going]]
+            equal = np.where(differ.any(axis=1), differ.argmax(axis=1), _STEP)
+            common[going] += equal
+            going = going[(equal == _STEP) & (common[going] < self.length)]
+        return np.minimum(common, self.length)
 
 
 def repeated_windows(runs: Texts, anchor: np.ndarray, place: np.ndarray, length: int = LENGTH) -> np.ndarray:
-    """Flags per byte of ``runs``: whether a window that starts there equals another one with the same anchor."""
-    counts = np.maximum(np.diff(runs.bounds) - length + 1, 0)
-    run = np.repeat(np.arange(runs.n), counts)
-    start = runs.bounds[run] + np.arange(len(run)) - np.repeat(np.cumsum(counts) - counts, counts)
-    offset = place[run] - (start - runs.bounds[run])
-    order = np.lexsort((offset, anchor[run]))
-    start, run, offset = start[order], run[order], offset[order]
-    group = np.cumsum(np.append(True, (anchor[run][1:] != anchor[run][:-1]) | (offset[1:] != offset[:-1]))[:len(run)])
+    """Flags per byte of ``runs``: whether a window that starts there equals another one with the same anchor.
+
+    Runs with one anchor are neighbours.
+    """
+    repeated = np.zeros(len(runs.data), bool)
     suffixes = Suffixes(runs.data, length)
-    ordered = suffixes.sort(start, group)
-    repeated = np.zeros(len(runs.data) + 1, bool)
-    pairs = np.flatnonzero(group[1:] == group[:-1])
-    pairs = pairs[suffixes.verified(ordered[pairs], ordered[pairs + 1])]
-    repeated[ordered[pairs]] = repeated[ordered[pairs + 1]] = True
-    return repeated[:-1]
+    part = np.cumsum(np.append(True, anchor[1:] != anchor[:-1])[:len(anchor)])
+    at = suffixes.sort(runs.bounds[:-1] + place, part)
+    run = np.searchsorted(runs.bounds, at, "right") - 1
+    before, after = at - runs.bounds[run], runs.bounds[run + 1] - at
+    common = np.full(len(at), -1)  # bytes shared with the suffix in front; none across parts
+    new = np.flatnonzero(part[1:] == part[:-1]) + 1
+    offset = 0
+    while len(at):
+        common[new] = suffixes.agreement(at[new - 1], at[new])
+        window = np.flatnonzero(after + offset >= length)
+        if len(window) > 1:
+            # Suffixes that are too short for a window here may stand between two others.
+            shared = np.minimum.reduceat(common[:window[-1] + 1], window[:-1] + 1)
+            equal = np.flatnonzero(shared >= length - offset)
+            repeated[at[window[equal]] - offset] = repeated[at[window[equal + 1]] - offset] = True
+        offset += 1
+        kept = np.flatnonzero(before >= offset)
+        key = part[kept] << 8 | runs.data[at[kept] - offset]
+        order = np.argsort(key, kind="stable")
+        kept, key = kept[order], key[order]
+        same = key[1:] == key[:-1]
+        company = np.append(False, same) | np.append(same, False) if len(key) else np.zeros(0, bool)
+        kept, key = kept[company], key[company]
+        first = np.append(True, key[1:] != key[:-1])[:len(key)]
+        at, before, after, common, part = at[kept], before[kept], after[kept], np.where(first, -1, common[kept]), np.cumsum(first)
+        new = np.flatnonzero(~first[1:] & (np.diff(kept) != 1)) + 1
+    return repeated
 
 
 def _ranges(flags: np.ndarray) -> np.ndarray:
@@ -164,15 +155,14 @@ def find_runs(docs: DataFrame) -> DataFrame:
 
     runs = docs.select("text_key", "text").mapInArrow(
         cut, "anchor long, content long, text_key long, start int, windows int, place int")
-    # Counts first, then joins: a passage that a third of all documents share is summed up in parts, and Spark splits its join.
-    repeated = (runs.groupBy("anchor").agg(F.count("*").alias("n"), (F.min("content") != F.max("content")).alias("varies"))
-                .where("n > 1").select("anchor", "varies"))
-    runs = checkpointed(runs.join(repeated, "anchor"))
-    first = F.min(F.struct("text_key", "start")).alias("first")
-    contents = runs.groupBy("anchor", "content").agg((F.count("*") > 1).alias("whole"), first)
-    is_first = (F.col("text_key") == F.col("first.text_key")) & (F.col("start") == F.col("first.start"))
-    return (runs.join(contents, ["anchor", "content"])
-            .select("anchor", "text_key", "start", "windows", "place", "whole", (F.col("varies") & is_first).alias("sorted"))
+    # One shuffle and one sort by anchor tell all there is to know of a run, from its neighbours with the same anchor.
+    same_anchor = Window.partitionBy("anchor").orderBy("content", "text_key", "start")
+    everywhere = same_anchor.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    again = F.lag("content").over(same_anchor).eqNullSafe(F.col("content"))
+    return (runs.withColumns({"again": again, "followed": F.lead("content").over(same_anchor).eqNullSafe(F.col("content")),
+                              "varies": F.min("content").over(everywhere) != F.max("content").over(everywhere)})
+            .select("anchor", "text_key", "start", "windows", "place", F.expr("again OR followed").alias("whole"),
+                    F.expr("varies AND NOT again").alias("sorted"))
             .where("whole OR sorted"))
 
 
@@ -183,10 +173,15 @@ def sort_edges(docs: DataFrame, runs: DataFrame) -> DataFrame:
     kinds = pa.int64(), pa.int64(), pa.int32(), pa.int32(), pa.binary()
 
     def texts_of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        last = None
         for batch in batches:
+            rows = []
             for key, text, runs in zip(*(batch.column(k).to_pylist() for k in (1, 2, 3))):
-                raw = text.encode()
-                rows = [(r["anchor"], key, r["start"], r["place"], raw[r["start"]:r["start"] + r["windows"] + LENGTH - 1]) for r in runs]
+                if key != last:  # copies of a text follow one another, and one of them is enough
+                    raw = text.encode()
+                    rows += ((r["anchor"], key, r["start"], r["place"], raw[r["start"]:r["start"] + r["windows"] + LENGTH - 1]) for r in runs)
+                last = key
+            if rows:
                 yield pa.RecordBatch.from_arrays([pa.array(x, kind) for x, kind in zip(zip(*rows), kinds)],
                                                  ["anchor", "text_key", "start", "place", "raw"])
 
@@ -202,23 +197,24 @@ def sort_edges(docs: DataFrame, runs: DataFrame) -> DataFrame:
                                                pa.array((edges[1::2] - edges[::2]).astype(np.int32))], ["text_key", "start", "windows"])
 
         held: list[pa.RecordBatch] = []
+        size = 0
         for batch in batches:
             held.append(batch)
-            if sum(b.nbytes for b in held) >= _SORTED_AT_ONCE:
+            size += batch.nbytes
+            if size >= _SORTED_AT_ONCE and held[0].column(0)[0] != batch.column(0)[-1]:
                 table = pa.Table.from_batches(held)
                 anchors = table.column("anchor").to_numpy()
                 cut = int(np.searchsorted(anchors, anchors[-1]))  # the last group may go on
-                if cut:
-                    yield results(table.slice(0, cut))
-                    held = table.slice(cut).to_batches()
+                yield results(table.slice(0, cut))
+                held = table.slice(cut).to_batches()
+                size = sum(b.nbytes for b in held)
         if held:
             yield results(pa.Table.from_batches(held))
 
     # With doc_id, this shuffle of the texts is the one that removal needs too, so Spark runs it once.
     pieces = (docs.join(wanted, "text_key").select("doc_id", "text_key", "text", "runs")
-              .mapInArrow(texts_of, "anchor long, text_key long, start int, place int, raw binary")
-              .dropDuplicates(["anchor", "text_key", "start"]))
-    return (pieces.repartition("anchor").sortWithinPartitions("anchor").select("anchor", "text_key", "start", "place", "raw")
+              .mapInArrow(texts_of, "anchor long, text_key long, start int, place int, raw binary"))
+    return (pieces.repartition("anchor").sortWithinPartitions("anchor")
             .mapInArrow(compare, "text_key long, start int, windows int"))
 
 
@@ -230,7 +226,7 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
     """
     small_batches(docs.sparkSession)
     keyed = docs.select("doc_id", F.xxhash64("text").alias("text_key"), F.coalesce("text", F.lit("")).alias("text"))
-    runs = checkpointed(find_runs(keyed))
+    runs = staged(find_runs(keyed))
     repeats = (runs.where("whole").select("text_key", "start", "windows").union(sort_edges(keyed, runs))
                .groupBy("text_key").agg(F.collect_set(F.struct("start", "windows")).alias("repeats")))
 

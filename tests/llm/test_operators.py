@@ -109,6 +109,31 @@ def test_anchors_lie_at_the_first_smallest_key(shift):
     assert repeated_text.first_least(keys, 177).tolist() == expected
 
 
+def test_repeated_windows_match_brute_force():
+    rng = np.random.default_rng(6)
+    texts, places, anchors = [], [], []
+    for k in range(400):  # made-up runs of windows of 12 bytes, each of which holds an anchor of 3
+        windows = int(rng.integers(1, 11))
+        place = int(rng.integers(windows - 1, 10))
+        text = rng.integers(0, 2, windows + 11).astype(np.uint8)
+        text[place:place + 3] = 1, 0, k // 50
+        texts.append(text.tobytes())
+        places.append(place)
+        anchors.append(k // 50)
+    starts = [(a, p - s, t[s:s + 12]) for a, p, t in zip(anchors, places, texts) for s in range(len(t)) if len(t) - s >= 12]
+    found = Counter(starts)
+    expected = [len(t) - s >= 12 and found[a, p - s, t[s:s + 12]] > 1 for a, p, t in zip(anchors, places, texts) for s in range(len(t))]
+    got = repeated_text.repeated_windows(repeated_text.Texts(np.frombuffer(b"".join(texts), np.uint8), np.cumsum([0, *map(len, texts)])),
+                                         np.array(anchors), np.array(places), 12)
+    assert got.tolist() == expected and any(expected)
+
+
+def test_runs_of_repeated_passages_take_one_pass_and_one_shuffle(spark):
+    texts = spark.range(3).selectExpr("id AS text_key", "repeat('ab', 200) AS text")
+    plan = repeated_text.find_runs(texts)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("MapInArrow") == 1 and plan.count("Exchange") == 1
+
+
 def test_suffix_merge_sort():
     data = np.random.default_rng(2).integers(97, 99, 3000).astype(np.uint8)
     suffixes = np.arange(2500)
