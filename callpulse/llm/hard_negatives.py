@@ -15,6 +15,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -170,31 +171,37 @@ def pack_cells(vectors: DataFrame, n_cells: int, scale: int) -> DataFrame:
     return staged(dealt.mapInArrow(pack, "cell int, ids binary, labels binary, vectors binary, height int"))
 
 
-def search_cells(cells: DataFrame, n_cells: int, anchors: DataFrame, n_blocks: int, same_label: bool, k: int, scale: int) -> DataFrame:
+def search_cells(cells: DataFrame, n_cells: int, anchors: DataFrame, same_label: bool, k: int) -> DataFrame:
     """(anchor_id, window, id, score, rank): the best ``k`` rows for every window of every anchor.
 
-    ``anchors`` has vec_id, label, embedding, and the bounds of its windows in the arrays low
-    and high, as many for each.
+    ``anchors`` has vec_id, label, vector (whole numbers), and the bounds of its windows in the
+    arrays low and high, as many for each.
     """
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        tree = None
         for batch in batches:
-            for names, labels, vectors, height, block in zip(*batch.columns):
-                names, labels, vectors = (np.frombuffer(x.as_buffer(), t) for x, t in ((names, np.int64), (labels, np.int64), (vectors, np.int32)))
-                tree = Tree(names, labels, vectors.reshape(len(names), -1), height.as_py())
-                block = block.values
-                low, high = (block.field(c).flatten().to_numpy().reshape(len(block), -1) for c in ("low", "high"))
-                own = Anchors(block.field("vec_id").to_numpy(), block.field("label").to_numpy(), whole_vectors(block.field("embedding"), scale), low, high)
-                ids, scores = search_tree(tree, own, same_label, k)
-                anchor, window, place = np.nonzero(scores > _NONE)
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(own.ids[anchor]), pa.array(window.astype(np.int32)), pa.array(ids[anchor, window, place]),
-                     pa.array(scores[anchor, window, place])], ["anchor_id", "window", "id", "score"])
-
-    blocks = (anchors.groupBy(F.pmod(F.xxhash64("vec_id"), F.lit(n_blocks)).alias("block"))
-              .agg(F.collect_list(F.struct("vec_id", "label", "embedding", "low", "high")).alias("anchors")))
-    spread = blocks.select("anchors", F.explode(F.sequence(F.lit(0), F.lit(n_cells - 1))).alias("cell"))
-    found = cells.join(spread, "cell").select("ids", "labels", "vectors", "height", "anchors").mapInArrow(
-        search, "anchor_id long, window int, id long, score long")
+            packed = np.flatnonzero(batch.column("height").is_valid())
+            for begin, end in pairwise([0, *packed, batch.num_rows]):
+                if begin in packed:
+                    names, labels, vectors = (np.frombuffer(batch.column(c)[begin].as_buffer(), t)
+                                              for c, t in (("ids", np.int64), ("labels", np.int64), ("vectors", np.int32)))
+                    tree = Tree(names, labels, vectors.reshape(len(names), -1), batch.column("height")[begin].as_py())
+                    begin += 1
+                for first in range(begin, end, BLOCK_ANCHORS):
+                    block = batch.slice(first, min(BLOCK_ANCHORS, end - first))
+                    low, high = (block.column(c).flatten().to_numpy().reshape(block.num_rows, -1) for c in ("low", "high"))
+                    own = Anchors(block.column("vec_id").to_numpy(), block.column("label").to_numpy(), whole_vectors(block.column("vector"), 1), low, high)
+                    ids, scores = search_tree(tree, own, same_label, k)
+                    anchor, window, place = np.nonzero(scores > _NONE)
+                    yield pa.RecordBatch.from_arrays(
+                        [pa.array(own.ids[anchor]), pa.array(window.astype(np.int32)), pa.array(ids[anchor, window, place]),
+                         pa.array(scores[anchor, window, place])], ["anchor_id", "window", "id", "score"])
+
+    # Each task reads a cell, then all anchors as a stream, so neither is copied for the other nor sent to all machines.
+    spread = anchors.withColumn("cell", F.explode(F.sequence(F.lit(0), F.lit(n_cells - 1))))
+    found = (cells.unionByName(spread, allowMissingColumns=True).repartitionById(n_cells, "cell")
+             .sortWithinPartitions("cell", F.col("height").isNull())
+             .mapInArrow(search, "anchor_id long, window int, id long, score long"))
     order = Window.partitionBy("anchor_id", "window").orderBy(F.desc("score"), "id")
     return found.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)
 
@@ -216,22 +223,22 @@ def mine_negatives(vectors: DataFrame, is_anchor: Column, positives: int = POSIT
     sound = F.forall("embedding", lambda x: F.coalesce(F.abs(x) * scale <= _LARGEST, F.lit(False)))
     rows = vectors.select(F.col("vec_id").cast("long"), F.col("label").cast("long"), F.col("embedding").cast("array<double>"),
                           is_anchor.alias("anchor")).where(F.col("vec_id").isNotNull() & F.col("label").isNotNull() & sound)
-    n_values, n_anchors = rows.agg(F.coalesce(F.sum(F.size("embedding")), F.lit(0)), F.count_if("anchor")).first()
+    n_values = rows.agg(F.coalesce(F.sum(F.size("embedding")), F.lit(0))).first()[0]
     # Enough cells for all cores, each worth a task of its own, and none above the limit.
     n_cells = 1 + max(n_values // CELL_VALUES, min(2 * rows.sparkSession.sparkContext.defaultParallelism, n_values >> 17))
-    n_blocks = 1 + n_anchors // BLOCK_ANCHORS
     cells = pack_cells(rows.drop("anchor"), n_cells, scale)
-    anchors = rows.where("anchor").groupBy("vec_id").agg(F.min(F.struct("label", "embedding")).alias("row")).select("vec_id", "row.*")
+    anchors = rows.where("anchor").groupBy("vec_id").agg(F.min(F.struct("label", "embedding")).alias("row")).select(
+        "vec_id", "row.label", F.transform("row.embedding", lambda x: F.floor(x * scale).cast("int")).alias("vector"))
     anywhere = anchors.withColumns({"low": F.array(F.lit(_NONE + 1)), "high": F.array(F.lit(-_NONE))})
-    near = staged(search_cells(cells, n_cells, anywhere, n_blocks, True, positives, scale))
+    near = staged(search_cells(cells, n_cells, anywhere, True, positives))
 
     share = F.col("score").cast("decimal(30,0)") / 100
     bounds_ = near.select("anchor_id", "rank", F.ceil(share * window[0]).cast("long").alias("low"), F.floor(share * window[1]).cast("long").alias("high"))
     found = F.sort_array(F.collect_list(F.struct("rank", "low", "high")))
     missing = F.array_repeat(F.struct(F.lit(0).alias("rank"), F.lit(-_NONE).alias("low"), F.lit(_NONE).alias("high")), positives - F.size("found"))
     windows = bounds_.groupBy(F.col("anchor_id").alias("vec_id")).agg(found.alias("found")).select("vec_id", F.concat("found", missing).alias("found"))
-    limited = anchors.join(windows, "vec_id").select("vec_id", "label", "embedding", "found.low", "found.high")
-    hard = search_cells(cells, n_cells, limited, n_blocks, False, negatives, scale)
+    limited = anchors.join(windows.hint("merge"), "vec_id").select("vec_id", "label", "vector", "found.low", "found.high")
+    hard = search_cells(cells, n_cells, limited, False, negatives)
     positive = near.select("anchor_id", (F.col("rank") - 1).alias("window"), F.col("id").alias("positive_id"), F.col("score").alias("positive_score"))
-    return hard.join(positive, ["anchor_id", "window"]).select(
+    return hard.join(positive.hint("merge"), ["anchor_id", "window"]).select(
         "anchor_id", "positive_id", "rank", F.col("id").alias("negative_id"), "positive_score", F.col("score").alias("negative_score"))

@@ -146,3 +146,10 @@ def test_boxes_bound_every_score():
     for node in range(8):
         part = tree.vectors[tree.leaves[node]:tree.leaves[node + 1]]
         assert (part >= tree.low[1 + node]).all() and (part <= tree.high[1 + node]).all()
+
+
+def test_no_vectors_are_broadcast(spark):
+    rows = spark.range(600).selectExpr("id AS vec_id", "id % 3 AS label", "array(sin(id), cos(id), 0.5D) AS embedding")
+    got = hard_negatives.mine_negatives(rows, F.col("vec_id") % 50 == 0)
+    assert got.count() > 0
+    assert "Broadcast" not in got._jdf.queryExecution().executedPlan().toString()
