@@ -14,6 +14,27 @@ from callpulse.plans.refresh import measured_days, refresh_days
 from callpulse.schemas import TWO_SIDED_FAMILIES
 from callpulse.sources.reports import ReportTables, table_file
 
+#: Bitmap of row hashes: 64 bits in each of so many words at most, whatever the number of reports.
+WORDS = 1 << 20
+
+
+def _without_repeats(spark: SparkSession, stored: DataFrame, folder: str) -> DataFrame:
+    """The distinct rows of ``stored``, comparing only rows whose hash may occur more than once.
+
+    Few reports are stored twice, so first only hashes are moved. Those that occur again are
+    marked in a bitmap, written to ``folder``; a row that it doesn't mark equals no other and stays in place.
+    """
+    row_hash = F.xxhash64(*stored.columns)
+    word, bit = F.pmod("row_hash", F.lit(WORDS)), F.shiftright("row_hash", 58).bitwiseAND(F.lit(63)).cast("int")
+    (stored.groupBy(row_hash.alias("row_hash")).agg(F.count(F.lit(1)).alias("copies")).where("copies > 1")
+     .groupBy(word.alias("word")).agg(F.bit_or(F.call_function("shiftleft", F.lit(1).cast("long"), bit)).alias("bits"))
+     .write.parquet(folder))
+    bitmap = spark.read.schema("word long, bits long").parquet(folder)
+    rows = stored.withColumn("row_hash", row_hash).withColumns({"word": word, "bit": bit}).join(F.broadcast(bitmap), "word", "left")
+    marked = F.coalesce(F.call_function("shiftright", F.col("bits"), F.col("bit")).bitwiseAND(F.lit(1)) == 1, F.lit(False))
+    return (rows.where(~marked).select(*stored.columns)
+            .unionByName(rows.where(marked).select(*stored.columns).distinct()))
+
 
 def write_cleaned_reports(spark: SparkSession, tables: ReportTables, folder: str) -> ReportTables:
     """Write a cleaned copy of every family to ``folder``, which must be new, and read it back.
@@ -29,7 +50,8 @@ def write_cleaned_reports(spark: SparkSession, tables: ReportTables, folder: str
     templates = spark.read.schema("family string, endpoint string, template string").parquet(templates)
     for family in tables.families:
         stored = tables[family]
-        distinct = stored.distinct() if family in TWO_SIDED_FAMILIES else stored
+        distinct = (_without_repeats(spark, stored, posixpath.join(folder, "repeated", family))
+                    if family in TWO_SIDED_FAMILIES else stored)
         (distinct.join(templates.where(F.col("family") == family).drop("family"), "endpoint", "left")
          .withColumns({"endpoint": F.coalesce("template", "endpoint"),
                        "httpmethod": F.translate("httpmethod", ascii_lowercase, ascii_uppercase)})

@@ -90,4 +90,4 @@ def _replace(spark: SparkSession, metric: str, reports: DataFrame, days: list[dt
     replace_days(result, staged)
     rows = read_table(spark, staged, result.schema)
     empty_stale_days(spark, rows, target, F.col("ts_to_date").isin(days))
-    replace_days(rows, target, order=WRITTEN_ORDER.get(metric, ()))
+    replace_days(rows, target, order=WRITTEN_ORDER.get(metric, ()), gathered=True)

@@ -5,9 +5,10 @@
    read small written tables instead of recomputing the metrics). The metrics
    that count canonical calls (volumes, valid calls, overload) are derived
    from one staged call cube, so the four families are scanned once for them.
+   Until they are published, results hold short codes for institutions and paths.
 2. The laws the metrics must obey are checked on the staged outputs; if one
    fails, nothing is published.
-3. Each metric's days are replaced in its published table by dynamic
+3. Each metric's days are replaced in its published table, with names in full, by dynamic
    partition overwrite, so a rerun after a stop publishes the same days again;
    a day of the range that no longer has any rows is overwritten empty.
 """
@@ -22,7 +23,7 @@ from pyspark.sql import functions as F
 
 from callpulse.functions import rules
 from callpulse.functions.populations import REPORTING
-from callpulse.operators import availability, calls, combined, latency, overload, reporting, unify, volume
+from callpulse.operators import availability, calls, combined, latency, names, overload, reporting, unify, volume
 from callpulse.plans.storage import empty_stale_days, path_exists, read_table, remove_own_folder, replace_days
 from callpulse.sources.reports import ReportTables
 
@@ -95,10 +96,15 @@ def refresh_days(spark: SparkSession, tables: ReportTables, warehouse: str, star
 
 def _stage_and_publish(spark: SparkSession, reports: DataFrame, warehouse: str, staging: str, start, end) -> dict:
     """Compute, check and publish; returns the schema of each published table."""
-    counts = calls.call_cube(reports, start, end)
-    replace_days(counts, posixpath.join(staging, "call_cube"))
-    cube = read_table(spark, posixpath.join(staging, "call_cube"), counts.schema)
-    metrics = compute_metrics(reports, start, end, cube)
+    def stored(name: str, df: DataFrame) -> DataFrame:
+        df.write.parquet(posixpath.join(staging, name))
+        return read_table(spark, posixpath.join(staging, name), df.schema)
+
+    # A name used only by open data dated outside the range merely keeps its text.
+    codes = stored("names", names.common_names(reports.where(rules.day_in_range("ts_to_date_gmt", start, end))))
+    short = names.shorten(reports, codes)
+    cube = stored("call_cube", calls.call_cube(short, start, end))
+    metrics = compute_metrics(short, start, end, cube)
     for name, df in metrics.items():
         replace_days(df, posixpath.join(staging, name))
     staged = {name: read_table(spark, posixpath.join(staging, name), metrics[name].schema) for name in METRICS}
@@ -111,7 +117,7 @@ def _stage_and_publish(spark: SparkSession, reports: DataFrame, warehouse: str,
     for name in METRICS:
         target = posixpath.join(warehouse, name)
         empty_stale_days(spark, staged[name], target, rules.day_in_range("ts_to_date", start, end))
-        replace_days(staged[name], target, order=WRITTEN_ORDER.get(name, ()))
+        replace_days(names.restore(staged[name], codes), target, order=WRITTEN_ORDER.get(name, ()), gathered=True)
     return {name: df.schema for name, df in metrics.items()}
 
 

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from callpulse import jobs
 from callpulse.operators.forecast import DECAYS, WEEKDAY_SHARES, load_forecast
+from callpulse.plans import cleaning
 from callpulse.plans.cleaning import cleaned_metrics, write_cleaned_reports
 from callpulse.plans.refresh import MEASURES
 from tests.compare import duck_views
@@ -35,6 +36,24 @@ def test_cleaned_reports(spark, workdir):
     assert all(cleaned[f].schema == stored[f].schema for f in stored.families)
 
 
+def test_only_rows_that_may_repeat_are_compared(spark, workdir):
+    at = dt.datetime(2024, 1, 1)
+    rows = [report(ts=at + dt.timedelta(seconds=n), endpoint=None if n % 3 else "/x") for n in range(300)]
+    zeros = [report(processtimespan=0.0), report(processtimespan=-0.0)]
+    nans = [report(processtimespan=float("nan"))] * 2
+    cleaned = write_cleaned_reports(spark, tables(spark, clients=rows + rows[:5] + zeros + nans), f"{workdir}/cleaned")
+    assert cleaned["clients"].count() == cleaned["clients"].distinct().count() == 302
+    assert spark.read.parquet(f"{workdir}/cleaned/repeated/clients").agg(F.sum(F.bit_count("bits"))).collect() == [(7,)]
+
+
+def test_repeats_are_removed_where_the_bitmap_is_full(spark, workdir, monkeypatch):
+    monkeypatch.setattr(cleaning, "WORDS", 1)
+    at = dt.datetime(2024, 1, 1)
+    rows = [report(ts=at + dt.timedelta(seconds=n)) for n in range(400)]
+    cleaned = write_cleaned_reports(spark, tables(spark, clients=rows + rows[::2] + rows[:1] * 50), f"{workdir}/cleaned")
+    assert cleaned["clients"].count() == cleaned["clients"].distinct().count() == 400
+
+
 def template_of(path, stored):
     def is_open(segment):
         return len(segment) > 2 and segment[0] == "{" and segment[-1] == "}"

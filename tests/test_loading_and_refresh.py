@@ -1,15 +1,16 @@
 """Files that do not fit fail loudly, empty metrics refresh, and the reporting steps give hand-worked counts."""
 
 import os
+from collections import Counter
 
 import pytest
 from pyspark.sql import functions as F
 
 from callpulse.__main__ import main
-from callpulse.operators import reporting, unify
+from callpulse.operators import names, reporting, unify
 from callpulse.plans import refresh
 from callpulse.plans.ingest import ingest_reports
-from callpulse.plans.storage import replace_days
+from callpulse.plans.storage import read_table, replace_days
 from callpulse.sources.reports import ReportTables, read_family
 from callpulse.streaming.metrics import STREAMS, catch_up
 from tests.rows import DAY, report, tables, two_sided_df
@@ -81,3 +82,25 @@ def test_pairing_missing_and_reconciled_counts(spark):
     assert charged == {("C", "/a"): (1,), ("S", "/a"): (1,), ("S", None): (1,)}
     aligned = reporting.reconcile_reports(timeliness).where(F.col("endpoint").isNotNull())
     assert counts(aligned, *names, "unpaired_counterpart_count") == {("C", "/a"): (2, 1, 0, 1), ("S", "/a"): (1, 1, 1, 1)}
+
+
+def test_refresh_counts_by_short_codes_and_publishes_full_names(spark, workdir, monkeypatch):
+    ids = ["institution-with-a-long-id-" + c for c in "abc"] + ["0", "=0", "", None]
+    rows = [report(serverorgid=a, clientorgid=b, endpoint=e) for a in ids for b in ids for e in ("/long/path/{id}", "=", None)]
+    stored, counted = tables(spark, clients=rows), []
+
+    def compute(reports, *args):
+        counted.append(reports.agg(F.max(F.length("serverorgid"))).collect()[0][0])
+        return compute_metrics(reports, *args)
+
+    compute_metrics = refresh.compute_metrics
+    monkeypatch.setattr(refresh, "compute_metrics", compute)
+    refresh.refresh_days(spark, stored, f"{workdir}/coded")
+    assert counted == [1]
+    monkeypatch.setattr(names, "MOST_CODES", 2)  # most texts have no code now
+    refresh.refresh_days(spark, stored, f"{workdir}/mixed")
+    assert counted[1] > 20
+    for metric, expected in compute_metrics(unify.unify_reports(stored)).items():
+        for folder in ("coded", "mixed"):
+            got = read_table(spark, f"{workdir}/{folder}/{metric}", expected.schema).select(*expected.columns)
+            assert Counter(got.collect()) == Counter(expected.collect()), (metric, folder)
